@@ -46,14 +46,17 @@ def active_borrowers(book: LoanBook) -> DataFrame:
         F.count_distinct("customer_id").cast("long").alias("active_borrowers"))
 
 
-def active_borrowers_approx(book: LoanBook, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of :func:`active_borrowers` (relative error ``rsd``).
-
-    Keeps a fixed-size sketch per task instead of shuffling every customer id,
-    so its cost does not grow with the number of distinct customers.
+def active_borrowers_approx(book: LoanBook, lg_config_k: int = 16) -> DataFrame:
+    """HLL sketch estimate of :func:`active_borrowers`.
+
+    Each task builds a fixed-size sketch (``2**lg_config_k`` one-byte
+    registers, 64 KiB at the default) and only the sketches are merged, so
+    the cost does not grow with the number of distinct customers and no
+    customer id is shuffled. The relative standard error is about
+    ``1.04 / sqrt(2**lg_config_k)``, 0.4% at the default.
     """
     return _open_loans(book).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double")
         .alias("active_borrowers_estimate"))
 
 

@@ -26,3 +26,19 @@ def test_report_matches_reference(spark, request, which, name):
     path = request.getfixturevalue(which)
     df = getattr(P, name)(spark, path)
     assert_same(df, duck(path), reference_sql(name), ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_mid", "odd_dir"])
+def test_approximate_borrowers_within_two_percent(spark, request, which):
+    path = request.getfixturevalue(which)
+    exact = P.active_borrowers(spark, path).collect()[0][0]
+    estimate = P.active_borrowers_approx(spark, path).collect()[0][0]
+    assert abs(estimate - exact) <= 0.02 * exact
+
+
+def test_approximate_borrowers_is_zero_without_open_loans(spark):
+    from loanbook.operators import reports as R
+    from loanbook.sources.book import LoanBook
+
+    book = LoanBook.from_frames(spark)
+    assert R.active_borrowers_approx(book).collect()[0][0] == 0
