@@ -112,7 +112,13 @@ def check_unique_keys(book: LoanBook) -> DataFrame:
 
 def check_foreign_keys(book: LoanBook) -> DataFrame:
     """Child rows whose non-NULL reference has no parent:
-    ``constraint, key, missing_parent``."""
+    ``constraint, key, missing_parent``.
+
+    The anti-join runs on the distinct references of the child table (a hot
+    loan leaves each map task as one value); only the child rows of the
+    missing references are then fetched with a semi-join, which adaptive
+    execution turns into a broadcast when the missing set is small.
+    """
     frames = []
     for child, column, parent, parent_key in FOREIGN_KEYS:
         if parent == "repayments":
@@ -121,7 +127,8 @@ def check_foreign_keys(book: LoanBook) -> DataFrame:
             parents = book.table(parent).select(F.col(parent_key).alias("ref"))
         rows = book.table(child).filter(F.col(column).isNotNull()).select(
             F.col(S.IDENTITY[child]).alias("key"), F.col(column).alias("ref"))
-        orphans = rows.join(parents, "ref", "left_anti")
+        missing = rows.select("ref").distinct().join(parents.distinct(), "ref", "left_anti")
+        orphans = rows.join(missing, "ref", "left_semi")
         frames.append(orphans.select(F.lit(f"{child}.{column}").alias("constraint"), "key",
                                      F.col("ref").alias("missing_parent")))
     return _union(frames)

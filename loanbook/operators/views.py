@@ -92,12 +92,17 @@ def daily_balance(book: LoanBook) -> DataFrame:
 
 
 def penalty_analysis_terms(penalties: DataFrame, loans: DataFrame) -> DataFrame:
-    """Fees with their loan's normalised type and calendar month."""
-    return penalties.join(loans.select("loan_id", code("loan_type").alias("loan_type")),
-                          "loan_id").select(
-        "loan_type", F.year("applied_date").alias("penalty_year"),
-        F.month("applied_date").alias("penalty_month"),
-        F.col("penalty_amount").alias("amount"), F.lit(1).cast("long").alias("n"))
+    """Fee totals per loan and calendar month, with the loan's normalised type.
+
+    Fees are summed per (loan, year, month) before they meet the loan table,
+    so a hot loan contributes one row per month instead of one per fee.
+    """
+    per_loan = penalties.groupBy(
+        "loan_id", F.year("applied_date").alias("penalty_year"),
+        F.month("applied_date").alias("penalty_month")).agg(
+        F.sum("penalty_amount").alias("amount"), F.count(F.lit(1)).alias("n"))
+    return per_loan.join(loans.select("loan_id", code("loan_type").alias("loan_type")), "loan_id") \
+        .select("loan_type", "penalty_year", "penalty_month", "amount", "n")
 
 
 def penalty_analysis(book: LoanBook) -> DataFrame:

@@ -60,26 +60,38 @@ PENALTY_ANALYSIS = AggregateSpec(
                   T.StructField("cnt", T.LongType())]))
 
 
-def daily_balance_terms(changes: DataFrame, loans: DataFrame) -> DataFrame:
+def daily_balance_terms(changes: DataFrame, loans: DataFrame,
+                        pre_aggregate: bool = True) -> DataFrame:
     """Signed terms of ledger change rows: disbursements add, repayments subtract,
-    other types add 0; entries of unknown loans drop."""
+    other types add 0; entries of unknown loans drop.
+
+    With ``pre_aggregate`` the terms are summed per (loan, day) before the
+    loan join, so a hot loan crosses the shuffle as one row per day.
+    """
     kind = code("transaction_type")
     sign = F.col("sign")
     change = F.when(kind == "disbursement", F.col("amount")) \
         .when(kind == "repayment", -F.col("amount")).otherwise(F.lit(0))
-    return changes.join(loans.select("loan_id", "customer_id"), "loan_id").select(
-        "loan_id", "customer_id", F.col("transaction_date").alias("balance_date"),
-        (change * sign).alias("value"), sign.cast("long").alias("n"))
+    terms = changes.select("loan_id", F.col("transaction_date").alias("balance_date"),
+                           (change * sign).alias("value"), sign.cast("long").alias("n"))
+    if pre_aggregate:
+        terms = terms.groupBy("loan_id", "balance_date").agg(
+            F.sum("value").alias("value"), F.sum("n").alias("n"))
+    return terms.join(loans.select("loan_id", "customer_id"), "loan_id")
 
 
-def penalty_analysis_terms(changes: DataFrame, loans: DataFrame) -> DataFrame:
+def penalty_analysis_terms(changes: DataFrame, loans: DataFrame,
+                           pre_aggregate: bool = True) -> DataFrame:
     """Signed terms of fee change rows per normalised loan type and month."""
     sign = F.col("sign")
-    return changes.join(loans.select("loan_id", code("loan_type").alias("loan_type")),
-                        "loan_id").select(
-        "loan_type", F.year("applied_date").alias("penalty_year"),
-        F.month("applied_date").alias("penalty_month"),
-        (F.col("penalty_amount") * sign).alias("value"), sign.cast("long").alias("n"))
+    terms = changes.select("loan_id", F.year("applied_date").alias("penalty_year"),
+                           F.month("applied_date").alias("penalty_month"),
+                           (F.col("penalty_amount") * sign).alias("value"),
+                           sign.cast("long").alias("n"))
+    if pre_aggregate:
+        terms = terms.groupBy("loan_id", "penalty_year", "penalty_month").agg(
+            F.sum("value").alias("value"), F.sum("n").alias("n"))
+    return terms.join(loans.select("loan_id", code("loan_type").alias("loan_type")), "loan_id")
 
 
 def fold(stored: DataFrame, terms: DataFrame, spec: AggregateSpec) -> DataFrame:

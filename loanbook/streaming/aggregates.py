@@ -35,7 +35,7 @@ def aggregate_stream(spark: SparkSession, landing: str, schema: T.StructType, lo
     """The streaming aggregate of the facts landing under ``landing``."""
     facts = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files) \
         .parquet(landing).withColumn("sign", F.lit(1))
-    terms = terms_of(facts, loans)
+    terms = terms_of(facts, loans, pre_aggregate=False)
     agg = [F.sum("value").alias(spec.value), F.sum("n").alias("cnt")]
     agg += [F.max(a).alias(a) for a in spec.attributes]
     return terms.groupBy(*spec.keys).agg(*agg) \
