@@ -5,8 +5,9 @@ read with ``readStream`` (oldest files first). Each micro-batch is handled
 by ``foreachBatch``:
 
 * repayments: flag partial payments, mark loans overdue against the loan
-  snapshot left by the *previous* batch, append the flagged batch and the
-  status-history rows, then publish this batch's loan snapshot;
+  snapshot left by the *previous* batches, append the flagged batch, the
+  status-history rows and this batch's snapshot changes (the loans whose
+  status it changed; the snapshot is the base table plus these changes);
 * fees: raise alerts for fees above a tenth of principal and append the
   batch and the alerts.
 
@@ -22,7 +23,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loanbook.operators import rules
 from loanbook.plans.servicing import ALERTS, FEES, HISTORY, REPAYMENTS, append_numbered
@@ -30,33 +30,42 @@ from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
 from loanbook.sources.storage import TableStore
 
-SNAPSHOTS = "_loan_snapshots"
-SNAPSHOT_INDEX = T.StructType([T.StructField("batch_id", T.LongType())])
+LOAN_CHANGES = "loan_status_changes"
 
 
 def _tag(batch_id: int) -> str:
     return f"{batch_id:010d}"
 
 
-def loans_before(store: TableStore, book: LoanBook, batch_id: int) -> DataFrame:
-    """The loan snapshot published by the latest batch before ``batch_id``."""
-    index = store.read(SNAPSHOTS, SNAPSHOT_INDEX).filter(F.col("batch_id") < batch_id)
-    row = index.agg(F.max("batch_id")).first()
-    if row is None or row[0] is None:
-        return book.loans
-    location = f"{store.path('loan_accounts')}/version={_tag(row[0])}"
-    return store.spark.read.schema(S.LOAN_ACCOUNTS).parquet(location)
+def loans_as_of_batch(store: TableStore, loans: DataFrame, batch_id: int | None = None) -> DataFrame:
+    """The loan snapshot after every batch before ``batch_id`` (all batches when None).
+
+    The snapshot is the base loan table with, per loan, the status written by
+    the latest batch that changed it. Batches write only the loans they
+    change, so a micro-batch costs the size of its changes, not of the table.
+    """
+    changes = store.read(LOAN_CHANGES, S.LOAN_ACCOUNTS)
+    if batch_id is not None:
+        changes = changes.filter(F.col("run_id") < _tag(batch_id))
+    latest = changes.groupBy("loan_id").agg(
+        F.max_by(F.col("status"), F.col("run_id")).alias("_new_status"))
+    return loans.join(latest, "loan_id", "left") \
+        .withColumn("status", F.when(F.col("_new_status").isNotNull(), F.col("_new_status"))
+                    .otherwise(F.col("status"))) \
+        .select(*S.LOAN_ACCOUNTS.fieldNames())
 
 
 def repayment_batch_handler(book: LoanBook, store: TableStore, as_of, match: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = book.replace(loans=loans_before(store, book, batch_id))
-        flagged, next_loans, history = rules.repayment_rules(current, batch, as_of, match=match)
+        flagged = rules.flag_partial_repayments(batch, book.schedule)
+        candidates = rules.overdue_candidates(batch, book.schedule, match=match)
+        current = loans_as_of_batch(store, book.loans, batch_id) \
+            .join(candidates, "loan_id", "left_semi")
+        marked = rules.mark_overdue(current, candidates).filter(F.col("_changed"))
+        history = rules.overdue_history(marked, as_of)
         store.append(REPAYMENTS, flagged, _tag(batch_id))
         append_numbered(store, HISTORY, history, "history_id", ["loan_id"], _tag(batch_id))
-        store.write_snapshot("loan_accounts", next_loans, _tag(batch_id))
-        marker = store.spark.createDataFrame([(batch_id,)], SNAPSHOT_INDEX)
-        store.append(SNAPSHOTS, marker, _tag(batch_id))
+        store.append(LOAN_CHANGES, marked.select(*S.LOAN_ACCOUNTS.fieldNames()), _tag(batch_id))
     return handle
 
 

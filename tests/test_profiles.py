@@ -11,7 +11,8 @@ from loanbook.sources.book import LoanBook
 from tests.oracle import assert_same, duck, rows_of
 
 PROFILES = [
-    "customer_loan_summary", "customer_loan_summary_unfanned", "overdue_loans",
+    "customer_loan_summary", "customer_loan_summary_unfanned", "overdue_loans", "daily_balance",
+    "penalty_analysis",
     "total_interest_paid", "total_penalty_by_type", "avg_interest_rate_by_loan_type",
     "avg_days_late_customer", "avg_days_late_customer_linked", "repayment_on_time_ratio",
     "top_late_customers", "customer_360", "interest_by_customer_year",
