@@ -16,6 +16,7 @@ from loanbook.functions.dates import in_year
 from loanbook.functions.numeric import mean_rounded, pct
 from loanbook.operators import facts
 from loanbook.operators.lateness import ALL_DUE, days_late_by_loan
+from loanbook.operators.reports import top_named
 from loanbook.sources.book import LoanBook
 
 MONEY18 = "decimal(18,2)"
@@ -139,10 +140,10 @@ def top_late_customers(book: LoanBook, limit_n: int = 10, year: int = 2024) -> D
     """The ``limit_n`` borrowers with the most late repayments in ``year``."""
     per_loan = book.all_repayments().filter(F.col("is_late") & in_year("repayment_date", year)) \
         .groupBy("loan_id").agg(F.count(F.lit(1)).alias("late_count"))
-    per_customer = _per_customer(per_loan, book, "late_count")
-    return per_customer.join(book.borrowers.select("customer_id", "full_name"), "customer_id") \
-        .orderBy(F.desc("late_count"), F.asc("customer_id")).limit(limit_n) \
-        .select("customer_id", "full_name", F.col("late_count").cast("long"))
+    per_customer = _per_customer(per_loan, book, "late_count") \
+        .withColumn("late_count", F.col("late_count").cast("long"))
+    return top_named(per_customer, book, [F.desc("late_count"), F.asc("customer_id")], limit_n,
+                     ["customer_id", "full_name", "late_count"])
 
 
 def customer_360(book: LoanBook, year: int = 2024) -> DataFrame:

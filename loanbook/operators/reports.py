@@ -33,9 +33,19 @@ def _open_loans(book: LoanBook) -> DataFrame:
     return book.loans.filter(is_open("status"))
 
 
-def _named(per_customer: DataFrame, book: LoanBook) -> DataFrame:
-    """Attach the stored ``full_name``; customers absent from borrowers drop."""
-    return per_customer.join(book.borrowers.select("customer_id", "full_name"), "customer_id")
+def top_named(per_customer: DataFrame, book: LoanBook, order: list, n: int,
+              columns: list[str]) -> DataFrame:
+    """The first ``n`` known borrowers of ``per_customer`` along ``order``, with names.
+
+    Customers absent from borrowers drop (a semi-join on ids only). The top
+    ``n`` is taken per partition and merged (no global sort), and only those
+    ``n`` rows, a bound fixed by the caller, are broadcast to pick up the
+    stored ``full_name``.
+    """
+    known = per_customer.join(book.borrowers.select("customer_id"), "customer_id", "left_semi")
+    top = known.orderBy(*order).limit(n)
+    names = book.borrowers.select("customer_id", "full_name")
+    return names.join(F.broadcast(top), "customer_id").orderBy(*order).select(*columns)
 
 
 # --- borrowers and outstanding principal -----------------------------------
@@ -81,9 +91,9 @@ def top_borrower_by_loan_count(book: LoanBook, n: int = 1) -> DataFrame:
     per_customer = _open_loans(book).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("loan_count"),
         F.sum("loan_amount").cast(MONEY38).alias("total_outstanding"))
-    return _named(per_customer, book) \
-        .orderBy(F.desc("loan_count"), F.desc("total_outstanding"), F.asc("customer_id")) \
-        .limit(n).select("customer_id", "full_name", "loan_count", "total_outstanding")
+    return top_named(per_customer, book,
+                     [F.desc("loan_count"), F.desc("total_outstanding"), F.asc("customer_id")], n,
+                     ["customer_id", "full_name", "loan_count", "total_outstanding"])
 
 
 def total_outstanding(book: LoanBook) -> DataFrame:
@@ -102,9 +112,9 @@ def top_customers_by_outstanding(book: LoanBook, n: int = 10) -> DataFrame:
     """The ``n`` borrowers with the largest open principal."""
     per_customer = _open_loans(book).groupBy("customer_id").agg(
         F.sum("loan_amount").cast(MONEY38).alias("total_outstanding_principal"))
-    return _named(per_customer, book) \
-        .orderBy(F.desc("total_outstanding_principal"), F.asc("customer_id")).limit(n) \
-        .select("customer_id", "full_name", "total_outstanding_principal")
+    return top_named(per_customer, book,
+                     [F.desc("total_outstanding_principal"), F.asc("customer_id")], n,
+                     ["customer_id", "full_name", "total_outstanding_principal"])
 
 
 # --- interest ----------------------------------------------------------------
@@ -175,9 +185,9 @@ def most_late_customer(book: LoanBook, n: int = 1, fanout: bool = True) -> DataF
         .groupBy("customer_id").agg(
             F.sum("late_count").cast("long").alias("late_count"),
             F.sum("total_penalty_paid").cast(MONEY38).alias("total_penalty_paid"))
-    return _named(per_customer, book) \
-        .orderBy(F.desc("late_count"), F.desc("total_penalty_paid"), F.asc("customer_id")) \
-        .limit(n).select("customer_id", "full_name", "late_count", "total_penalty_paid")
+    return top_named(per_customer, book,
+                     [F.desc("late_count"), F.desc("total_penalty_paid"), F.asc("customer_id")], n,
+                     ["customer_id", "full_name", "late_count", "total_penalty_paid"])
 
 
 def avg_days_late(book: LoanBook, match: str = ALL_DUE) -> DataFrame:
@@ -300,9 +310,8 @@ def top_profitable_customers(book: LoanBook, n: int = 5) -> DataFrame:
             F.sum("fees").alias("fees")) \
         .filter(F.col("interest_rows") > 0) \
         .select("customer_id", (F.col("interest") - F.col("fees")).cast(MONEY38).alias("net_profit"))
-    return _named(per_customer, book) \
-        .orderBy(F.desc("net_profit"), F.asc("customer_id")).limit(n) \
-        .select("customer_id", "full_name", "net_profit")
+    return top_named(per_customer, book, [F.desc("net_profit"), F.asc("customer_id")], n,
+                     ["customer_id", "full_name", "net_profit"])
 
 
 def rate_cut_impact(book: LoanBook, loan_type: str = "mortgage", cut: str = "0.01") -> DataFrame:

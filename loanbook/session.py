@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     is then also registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:

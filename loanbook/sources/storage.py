@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanbook.session import checkpoint_root
+
 RUN_COLUMN = "run_id"
 
 
@@ -89,6 +91,7 @@ def number_rows(df: DataFrame, order: list, start: int | DataFrame, id_col: str,
     if a later stage is recomputed after an executor loss.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order) \
         .withColumn("_part", F.spark_partition_id()) \

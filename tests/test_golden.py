@@ -7,6 +7,7 @@ import math
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanbook.operators import dashboards, metrics, quality, reports, rules, servicing, views
 from loanbook.operators.lateness import LINKED
@@ -159,3 +160,14 @@ def test_rules(book):
 def test_quality_on_clean_book(book):
     assert quality.check_foreign_keys(book).count() == 0
     assert quality.check_unique_keys(book).count() == 0
+
+
+def test_status_change_log_between_snapshots(book):
+    _, next_loans, history = rules.repayment_rules(book, book.repayments)
+    logged = rules.status_changes(book.loans, next_loans)
+    assert [(r[0], r[1], r[2]) for r in logged.collect()] == \
+        [(r[0], r[1], r[2]) for r in history.collect()]
+    # A change to or from NULL is not logged.
+    nulled = book.loans.withColumn("status", F.when(F.col("loan_id") == 1, None)
+                                   .otherwise(F.col("status")))
+    assert rules.status_changes(book.loans, nulled).count() == 0
