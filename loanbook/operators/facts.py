@@ -10,6 +10,8 @@ result is joined to loans and borrowers.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +20,34 @@ from loanbook.sources.book import LoanBook
 
 
 def ledger_of_type(book: LoanBook, kind: str) -> DataFrame:
-    """Ledger rows whose ``transaction_type`` is ``kind`` (case and trailing spaces ignored)."""
+    """Ledger rows whose ``transaction_type`` is ``kind`` (case and trailing spaces ignored).
+
+    A ledger read from the clustered layout carries the normalised type as
+    its folder column ``type_code``; filtering on it prunes the other types'
+    folders.
+    """
+    if "type_code" in book.ledger.columns:
+        return book.ledger.filter(F.col("type_code") == kind.rstrip(" ").lower())
     return book.ledger.filter(code_is("transaction_type", kind))
 
 
-def interest_by_loan(book: LoanBook, date_filter=None) -> DataFrame:
-    """``loan_id, interest, interest_rows`` over ledger interest entries."""
+def ledger_dated(rows: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
+    """Ledger rows dated in ``[first, end)``; on the clustered layout the year
+    folders outside the range are pruned as well."""
+    rows = rows.filter((F.col("transaction_date") >= F.lit(first))
+                       & (F.col("transaction_date") < F.lit(end)))
+    if "transaction_year" in rows.columns:
+        last = end - dt.timedelta(days=1)
+        rows = rows.filter(F.col("transaction_year").between(first.year, last.year))
+    return rows
+
+
+def interest_by_loan(book: LoanBook, year: int | None = None) -> DataFrame:
+    """``loan_id, interest, interest_rows`` over ledger interest entries, all
+    dates or those of calendar ``year``."""
     rows = ledger_of_type(book, "interest")
-    if date_filter is not None:
-        rows = rows.filter(date_filter)
+    if year is not None:
+        rows = ledger_dated(rows, dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
     return rows.groupBy("loan_id").agg(
         F.sum("amount").alias("interest"), F.count(F.lit(1)).alias("interest_rows"))
 

@@ -64,7 +64,7 @@ def penalty_by_customer_type_year(book: LoanBook) -> DataFrame:
 
 def total_interest_paid(book: LoanBook, year: int = 2024) -> DataFrame:
     """Ledger interest of calendar ``year`` per borrower; 0.00 when none."""
-    per_loan = facts.interest_by_loan(book, in_year("transaction_date", year))
+    per_loan = facts.interest_by_loan(book, year)
     per_customer = _per_customer(per_loan, book, "interest")
     return _for_borrowers(per_customer, book).select(
         "customer_id",

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.codes import code, code_in, code_is, is_open
-from loanbook.functions.dates import AS_OF, add_months, age, as_timestamp, in_year
+from loanbook.functions.dates import AS_OF, add_months, age, as_timestamp
 from loanbook.functions.numeric import int_mean, pct, trunc_ratio
 from loanbook.operators import facts
 from loanbook.operators.lateness import ALL_DUE, days_late_by_loan
@@ -121,8 +121,9 @@ def top_customers_by_outstanding(book: LoanBook, n: int = 10) -> DataFrame:
 
 def interest_in_year(book: LoanBook, year: int = 2024) -> DataFrame:
     """Ledger interest dated in calendar ``year``."""
-    return facts.ledger_of_type(book, "interest").filter(in_year("transaction_date", year)) \
-        .agg(F.sum("amount").cast(MONEY38).alias(f"total_interest_{year}"))
+    rows = facts.ledger_dated(facts.ledger_of_type(book, "interest"),
+                              dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
+    return rows.agg(F.sum("amount").cast(MONEY38).alias(f"total_interest_{year}"))
 
 
 def highest_rate_loan(book: LoanBook, n: int = 1) -> DataFrame:

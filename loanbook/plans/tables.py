@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanbook.functions.codes import code
 from loanbook.session import run_folder
@@ -68,12 +69,16 @@ def _clustered(df: DataFrame, split: list[str], order: list[str], partitions: in
 def clustered_frames(book: LoanBook) -> dict[str, tuple[DataFrame, list[str], list[str]]]:
     """Per layout table: rows with their split columns, split keys and sort keys."""
     loans = book.loans.withColumn("status_code", code("status"))
-    repayments = book.all_repayments().withColumn("repayment_year", F.year("repayment_date"))
+    repayments = book.repayments.withColumn("source_table", F.lit("repayments")).unionByName(
+        book.repayments_archive.withColumn("source_table", F.lit("repayments_archive")),
+        allowMissingColumns=True).select(*S.REPAYMENTS.fieldNames(), "source_table") \
+        .withColumn("repayment_year", F.year("repayment_date"))
     ledger = book.ledger.withColumn("type_code", code("transaction_type")) \
         .withColumn("transaction_year", F.year("transaction_date"))
     return {
         "loans": (loans, ["status_code"], ["customer_id", "due_date"]),
-        "repayments": (repayments, ["repayment_year"], ["loan_id", "repayment_date"]),
+        "repayments": (repayments, ["repayment_year", "source_table"],
+                       ["loan_id", "repayment_date"]),
         "ledger": (ledger, ["type_code", "transaction_year"], ["loan_id", "transaction_date"]),
     }
 
@@ -97,6 +102,31 @@ def read_clustered(spark: SparkSession, location: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(location)
 
 
+def read_clustered_book(spark: SparkSession, raw_path: str, clustered_path: str) -> LoanBook:
+    """A loan book whose loans, repayments and ledger come from the clustered layout.
+
+    The split columns stay on the frames (``status_code``, ``repayment_year``,
+    ``type_code``, ``transaction_year``); operators that find them filter on
+    them, so Spark prunes whole folders instead of scanning every file.
+    """
+    raw = LoanBook.read(spark, raw_path)
+    base = clustered_path.rstrip("/")
+    text, year = T.StringType(), T.IntegerType()
+    loans = read_clustered(spark, f"{base}/loans", T.StructType(
+        S.LOAN_ACCOUNTS.fields + [T.StructField("status_code", text)]))
+    repayments = read_clustered(spark, f"{base}/repayments", T.StructType(
+        S.REPAYMENTS.fields + [T.StructField("repayment_year", year),
+                               T.StructField("source_table", text)]))
+    ledger = read_clustered(spark, f"{base}/ledger", T.StructType(
+        S.LEDGER_ENTRIES.fields + [T.StructField("type_code", text),
+                                   T.StructField("transaction_year", year)]))
+    current = repayments.filter(F.col("source_table") == "repayments") \
+        .select(*S.REPAYMENTS.fieldNames())
+    archive = repayments.filter(F.col("source_table") == "repayments_archive") \
+        .select(*S.REPAYMENTS_ARCHIVE.fieldNames())
+    return raw.replace(loans=loans, repayments=current, repayments_archive=archive, ledger=ledger)
+
+
 # --- runnable over extracts ------------------------------------------------------
 
 def ingest_loan_book_job(spark: SparkSession, path: str) -> DataFrame:

@@ -96,3 +96,25 @@ def test_penalty_fold_with_null_keys(spark):
     assert _multiset(out) == _multiset(V.penalty_analysis(book))
     assert {tuple(r) for r in rows_of(out)} == {("personal", None, None, 2.0, 1),
                                                 (None, 2024, 2, 6.0, 2)}
+
+
+def test_reports_on_clustered_layout_equal_raw_and_prune(spark, odd_dir):
+    from loanbook.operators import dashboards, metrics, reports, views
+
+    raw = LoanBook.read(spark, odd_dir)
+    target = tempfile.mkdtemp(prefix="loanbook-layout-")
+    P.write_clustered_tables(raw, target)
+    clustered = P.read_clustered_book(spark, odd_dir, target)
+    for fn in (reports.interest_in_year, reports.avg_monthly_interest, reports.penalties_trailing,
+               reports.interest_margin_by_type, reports.top_profitable_customers,
+               reports.rate_cut_impact, reports.pct_loans_on_time, reports.avg_days_late,
+               reports.most_late_customer, reports.total_outstanding, views.daily_balance,
+               metrics.total_interest_paid, metrics.interest_by_customer_year,
+               dashboards.portfolio_kpis, dashboards.loan_type_scorecard):
+        assert _multiset(fn(clustered)) == _multiset(fn(raw)), fn.__name__
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = reports.interest_in_year(clustered)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PartitionFilters: [isnotnull(type_code" in plan and "transaction_year" in plan, plan
