@@ -59,10 +59,6 @@ def age(dob: str | Column, as_of: dt.datetime) -> Column:
     return F.lit(as_of.year) - F.year(c)
 
 
-def as_of_date_lit(as_of: dt.datetime) -> Column:
-    return F.lit(as_timestamp(as_of).date())
-
-
 def as_of_lit(as_of: dt.datetime) -> Column:
     """``as_of`` as a ``timestamp_ntz`` literal."""
     text = as_timestamp(as_of).isoformat(sep=" ")

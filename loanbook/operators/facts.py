@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.codes import code, code_is
+from loanbook.functions.codes import code_is
 from loanbook.sources.book import LoanBook
 
 
@@ -62,9 +62,3 @@ def paid_by_loan(book: LoanBook) -> DataFrame:
     """``loan_id, total_paid, payments`` over both repayment tables, repeats included."""
     return book.all_repayments().groupBy("loan_id").agg(
         F.sum("repayment_amount").alias("total_paid"), F.count(F.lit(1)).alias("payments"))
-
-
-def loans_typed(book: LoanBook) -> DataFrame:
-    """Loans with the normal form of their type and status codes added."""
-    return book.loans.withColumn("type_code", code("loan_type")) \
-        .withColumn("status_code", code("status"))

@@ -63,16 +63,6 @@ class TableStore:
     def read_run(self, name: str, run_id: str, schema=None) -> DataFrame:
         return self.read(name, schema).filter(F.col(RUN_COLUMN) == run_id).drop(RUN_COLUMN)
 
-    def max_id(self, name: str, column: str) -> int:
-        """Largest ``column`` in table ``name``; 0 when the table is absent or empty."""
-        try:
-            value = self.spark.read.parquet(self.path(name)).agg(F.max(column)).first()[0]
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return 0
-            raise
-        return int(value or 0)
-
     def write_snapshot(self, name: str, df: DataFrame, version: str) -> DataFrame:
         """Write version ``version`` of table ``name`` to its own folder and read it back."""
         target = f"{self.path(name)}/version={version}"

@@ -42,3 +42,23 @@ def test_approximate_borrowers_is_zero_without_open_loans(spark):
 
     book = LoanBook.from_frames(spark)
     assert R.active_borrowers_approx(book).collect()[0][0] == 0
+
+
+def test_outstanding_by_type_sums_to_total(spark, odd_dir):
+    total = P.total_outstanding(spark, odd_dir).collect()[0][0]
+    parts = [r[1] for r in P.outstanding_by_type(spark, odd_dir).collect()]
+    assert sum(parts) == total
+
+
+@pytest.mark.parametrize("name", ["top_customers_by_outstanding", "most_late_customer",
+                                  "monthly_net_interest", "overdue_by_age_group"])
+def test_results_do_not_depend_on_partition_count(spark, odd_dir, name):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([tuple(r) for r in getattr(P, name)(spark, odd_dir).collect()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(results[0], key=str) == sorted(results[1], key=str)
