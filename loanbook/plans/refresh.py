@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from loanbook.functions.codes import code
 from loanbook.session import run_folder
 from loanbook.sources.book import LoanBook
-from loanbook.sources.storage import TableStore
+from loanbook.sources.storage import TableStore, empty_frame, literal_rows
 
 MANIFEST = T.StructType([T.StructField("version", T.LongType()),
                          T.StructField("through_day", T.DateType())])
@@ -126,7 +126,7 @@ class AggregateStore:
         if version is None:
             version, _ = self.latest()
         if version == 0:
-            return self.spark.createDataFrame([], self.spec.schema)
+            return empty_frame(self.spark, self.spec.schema)
         return self.spark.read.schema(self.spec.schema).parquet(self._data(version))
 
     def _data(self, version: int) -> str:
@@ -137,7 +137,7 @@ class AggregateStore:
         version, _ = self.latest()
         nxt = fold(self.rows(version), terms, self.spec)
         nxt.write.mode("overwrite").parquet(self._data(version + 1))
-        marker = self.spark.createDataFrame([(version + 1, through_day)], MANIFEST)
+        marker = literal_rows(self.spark, [(version + 1, through_day)], MANIFEST)
         self.tables.append("_manifest", marker, f"{version + 1:08d}")
         return version + 1
 

@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanbook.functions.dates import AS_OF, as_timestamp
 from loanbook.operators import rules, servicing
@@ -36,14 +37,9 @@ REJECTED = "rejected_status_updates"
 
 def _stored_max(store: TableStore, name: str, id_col: str, run_id: str) -> DataFrame:
     """One-row frame: the largest stored ``id_col`` outside run ``run_id`` (0 if none)."""
-    spark = store.spark
-    try:
-        stored = spark.read.parquet(store.path(name)).filter(F.col(RUN_COLUMN) != run_id)
-        return stored.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("m"))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.range(1).select(F.lit(0).cast("long").alias("m"))
-        raise
+    schema = T.StructType([T.StructField(id_col, T.LongType())])
+    stored = store.read(name, schema).filter(F.col(RUN_COLUMN) != run_id)
+    return stored.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("m"))
 
 
 def append_numbered(store: TableStore, name: str, rows: DataFrame, id_col: str,

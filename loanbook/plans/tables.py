@@ -21,6 +21,7 @@ from loanbook.functions.codes import code
 from loanbook.session import run_folder
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
+from loanbook.sources.storage import literal_rows
 
 TYPED_TABLES = ("borrowers", "loan_accounts", "loan_schedule", "repayments", "penalties",
                 "ledger_entries", "loan_status_updates")
@@ -58,7 +59,9 @@ def ingest_loan_book(book: LoanBook, target: str) -> DataFrame:
         written = spark.read.schema(clean.schema).parquet(location).count()
         read = sum(df.count() for df in inputs)
         counts.append((table, read, written))
-    return spark.createDataFrame(counts, "table string, rows_read bigint, rows_written bigint")
+    return literal_rows(spark, counts, T.StructType([
+        T.StructField("table", T.StringType()), T.StructField("rows_read", T.LongType()),
+        T.StructField("rows_written", T.LongType())]))
 
 
 def _clustered(df: DataFrame, split: list[str], order: list[str], partitions: int) -> DataFrame:
@@ -94,7 +97,8 @@ def write_clustered_tables(book: LoanBook, target: str, partitions: int | None =
         _clustered(df, split, order, n).write.mode("overwrite").partitionBy(*split) \
             .parquet(location)
         counts.append((table, read_clustered(spark, location, df.schema).count()))
-    return spark.createDataFrame(counts, "table string, rows bigint")
+    return literal_rows(spark, counts, T.StructType([
+        T.StructField("table", T.StringType()), T.StructField("rows", T.LongType())]))
 
 
 def read_clustered(spark: SparkSession, location: str, schema) -> DataFrame:

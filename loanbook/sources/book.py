@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.sources import schemas as S
 
@@ -33,7 +34,9 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], S.RAW_TABLES[name])
+    """An empty extract with its declared schema."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                   for f in S.RAW_TABLES[name].fields])
 
 
 @dataclass
@@ -87,8 +90,6 @@ class LoanBook:
 
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Project ``df`` onto the declared schema of ``name``."""
-    from pyspark.sql import functions as F
-
     schema = S.RAW_TABLES[name]
     cols = set(df.columns)
     return df.select(*[

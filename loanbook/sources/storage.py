@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanbook.session import checkpoint_root
 
@@ -50,14 +51,13 @@ class TableStore:
         """
         if schema is None:
             return self.spark.read.parquet(self.path(name))
-        from pyspark.sql import types as T
         full = T.StructType([f for f in schema.fields if f.name != RUN_COLUMN]
                             + [T.StructField(RUN_COLUMN, T.StringType())])
         try:
             return self.spark.read.schema(full).parquet(self.path(name))
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err):
-                return self.spark.createDataFrame([], full)
+                return empty_frame(self.spark, full)
             raise
 
     def read_run(self, name: str, run_id: str, schema=None) -> DataFrame:
@@ -99,3 +99,18 @@ def number_rows(df: DataFrame, order: list, start: int | DataFrame, id_col: str,
     numbered = numbered.withColumn(
         id_col, (base + F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("long"))
     return numbered.drop("_part", "_seq", "_size", "_offset", "_first", "_start")
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small DataFrame of literal rows, built in the JVM (no Python workers)."""
+    if not rows:
+        return empty_frame(spark, schema)
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, schema.fields)])
+               for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame of ``schema``, built in the JVM."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                   for f in schema.fields])
