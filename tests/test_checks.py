@@ -12,7 +12,7 @@ from loanbook.operators.sql import reference_sql
 from loanbook.plans import checks as P
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CHECKS = ["check_columns", "check_unique_keys", "check_foreign_keys", "check_code_values",
           "reconcile_penalty_ledger", "reconcile_repayment_ledger"]

@@ -8,7 +8,7 @@ from loanbook.functions.sql import register_functions
 from loanbook.operators.sql import reference_sql
 from loanbook.plans import profiles as P
 from loanbook.sources.book import LoanBook
-from tests.oracle import assert_same, duck, rows_of
+from tests.sqlcheck import assert_same, duck, rows_of
 
 PROFILES = [
     "customer_loan_summary", "customer_loan_summary_unfanned", "overdue_loans", "daily_balance",

@@ -6,7 +6,7 @@ import pytest
 
 from loanbook.operators.sql import reference_sql
 from loanbook.plans import reports as P
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 REPORTS = [
     "active_borrowers", "avg_borrower_age", "top_borrower_by_loan_count", "total_outstanding",

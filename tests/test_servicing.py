@@ -11,7 +11,7 @@ from loanbook.plans import servicing as P
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
 from loanbook.sources.storage import TableStore
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 JOBS = {
     "post_repayment_batch": P.post_repayment_batch_job,

@@ -15,7 +15,7 @@ from loanbook.plans import refresh as R
 from loanbook.plans import tables as P
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
-from tests.oracle import assert_same, duck, rows_of
+from tests.sqlcheck import assert_same, duck, rows_of
 
 JOBS = {
     "ingest_loan_book": P.ingest_loan_book_job,
