@@ -17,11 +17,13 @@ up quadratically inside one task. For a payment on day ``r`` in year ``Y``:
     days  = N(<Y) * r - D(<Y) + sum over same-year instalments of (r - due)
 
 where ``N`` and ``D`` count instalments and sum their due dates (as day
-numbers). The ``<Y`` part comes from a per-loan, per-year running total over
-a dense year axis (a few dozen rows per loan, bounded by the calendar, not by
-the data); the same-year part joins on ``(loan_id, year)``, so a payment
-meets at most the instalment dates of one year. Repeated payments of the
-same loan and day are folded into a multiplicity first.
+numbers). Summed over the payments of one loan and year, the ``<Y`` part
+needs only the payments' count and day-number sum, and ``N(<Y)``, ``D(<Y)``
+come from a range window over the loan's instalment and payment years (a few
+dozen rows per loan, bounded by the calendar, not by the data). The
+same-year part joins on ``(loan_id, year)``, so a payment meets at most the
+instalment dates of one year; repeated payments of the same loan and day are
+folded into a multiplicity first.
 """
 
 from __future__ import annotations
@@ -52,38 +54,38 @@ def days_late_by_loan(book: LoanBook, match: str = ALL_DUE) -> DataFrame:
     if match != ALL_DUE:
         raise ValueError(f"unknown match mode {match!r}")
 
-    late = late_rows(book).groupBy("loan_id", "repayment_date") \
-        .agg(F.count(F.lit(1)).alias("mult")) \
-        .withColumn("r", _day_number("repayment_date")) \
+    late = late_rows(book).withColumn("r", _day_number("repayment_date")) \
         .withColumn("y", F.year("repayment_date"))
-
     per_day = book.schedule.groupBy("loan_id", "due_date").agg(F.count(F.lit(1)).alias("n")) \
         .withColumn("d", _day_number("due_date")) \
         .withColumn("y", F.year("due_date"))
 
-    per_year = per_day.groupBy("loan_id", "y").agg(
-        F.sum("n").alias("n_y"), F.sum(F.col("n") * F.col("d")).alias("d_y"))
-    bounds = per_year.groupBy("loan_id").agg(F.min("y").alias("lo"), F.max("y").alias("hi"))
-    axis = bounds.select("loan_id", "lo", "hi",
-                         F.explode(F.sequence(F.col("lo"), F.col("hi") + 1)).alias("y"))
-    running = Window.partitionBy("loan_id").orderBy("y") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    before = axis.join(per_year, ["loan_id", "y"], "left") \
-        .withColumn("n_before", F.coalesce(F.sum("n_y").over(running), F.lit(0))) \
-        .withColumn("d_before", F.coalesce(F.sum("d_y").over(running), F.lit(0))) \
-        .select("loan_id", F.col("y").alias("key_y"), "lo", "hi", "n_before", "d_before")
-
-    # Instalments of earlier years, looked up on the clamped year of the payment.
-    earlier = late.join(bounds, "loan_id") \
-        .withColumn("key_y", F.least(F.greatest(F.col("y"), F.col("lo")), F.col("hi") + 1)) \
-        .drop("lo", "hi") \
-        .join(before.drop("lo", "hi"), ["loan_id", "key_y"]) \
+    # Earlier years: per (loan, year), instalment counts and due-day sums of all
+    # earlier years, from a range window over the loan's instalment and payment
+    # years (a few dozen rows per loan, bounded by the calendar).
+    zero = F.lit(0).cast("long")
+    instalment_years = per_day.groupBy("loan_id", "y").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("d")).alias("dsum")) \
+        .select("loan_id", "y", "n", "dsum", zero.alias("m"), zero.alias("rsum"))
+    payment_years = late.groupBy("loan_id", "y").agg(
+        F.count(F.lit(1)).alias("m"), F.sum("r").alias("rsum")) \
+        .select("loan_id", "y", zero.alias("n"), zero.alias("dsum"), "m", "rsum")
+    earlier_years = Window.partitionBy("loan_id").orderBy("y") \
+        .rangeBetween(Window.unboundedPreceding, -1)
+    earlier = instalment_years.unionByName(payment_years) \
+        .groupBy("loan_id", "y").agg(F.sum("n").alias("n"), F.sum("dsum").alias("dsum"),
+                                     F.sum("m").alias("m"), F.sum("rsum").alias("rsum")) \
+        .withColumn("n_before", F.coalesce(F.sum("n").over(earlier_years), zero)) \
+        .withColumn("d_before", F.coalesce(F.sum("dsum").over(earlier_years), zero)) \
+        .filter(F.col("m") > 0) \
         .select("loan_id",
-                (F.col("mult") * F.col("n_before")).alias("pairs"),
-                (F.col("mult") * (F.col("n_before") * F.col("r") - F.col("d_before"))).alias("days"))
+                (F.col("n_before") * F.col("m")).alias("pairs"),
+                (F.col("n_before") * F.col("rsum") - F.col("d_before") * F.col("m")).alias("days"))
 
-    # Instalments of the payment's own year, due on or before it.
-    same_year = late.alias("p").join(
+    # The payment's own year: instalments of that year due on or before it.
+    late_days = late.groupBy("loan_id", "repayment_date", "r", "y") \
+        .agg(F.count(F.lit(1)).alias("mult"))
+    same_year = late_days.alias("p").join(
         per_day.alias("s"),
         (F.col("p.loan_id") == F.col("s.loan_id")) & (F.col("p.y") == F.col("s.y"))
         & (F.col("s.due_date") <= F.col("p.repayment_date"))) \
