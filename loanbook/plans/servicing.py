@@ -24,6 +24,7 @@ from loanbook.operators import rules, servicing
 from loanbook.operators.lateness import ALL_DUE, LINKED
 from loanbook.session import run_folder
 from loanbook.sources.book import LoanBook
+from loanbook.sources.defaults import with_defaults
 from loanbook.sources.storage import RUN_COLUMN, TableStore, number_rows
 
 HISTORY = "loan_status_history"
@@ -64,8 +65,10 @@ def post_repayment_batch(book: LoanBook, batch: DataFrame, store: TableStore, ru
                          as_of: dt.datetime = AS_OF, match: str = ALL_DUE) -> DataFrame:
     """Flag partial payments, mark loans overdue, log the changes, append the batch.
 
-    Returns the status-history rows appended for this batch.
+    Returns the status-history rows appended for this batch. Columns absent
+    from the batch take their declared defaults.
     """
+    batch = with_defaults(batch, "repayments", as_of)
     flagged, next_loans, history = rules.repayment_rules(book, batch, as_of, match=match)
     store.append(REPAYMENTS, flagged, run_id)
     written = append_numbered(store, HISTORY, history, "history_id", ["loan_id"], run_id)
@@ -77,8 +80,10 @@ def post_penalty_batch(book: LoanBook, batch: DataFrame, store: TableStore, run_
                        as_of: dt.datetime = AS_OF) -> DataFrame:
     """Raise alerts for fees above a tenth of principal, append batch and alerts.
 
-    Returns the alerts appended for this batch.
+    Returns the alerts appended for this batch. Columns absent from the batch
+    take their declared defaults.
     """
+    batch = with_defaults(batch, "penalties", as_of)
     alerts = rules.high_penalty_alerts(batch, book.loans, as_of)
     store.append(FEES, batch, run_id)
     written = append_numbered(store, ALERTS, alerts, "alert_id", ["penalty_id", "loan_id",

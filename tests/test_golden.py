@@ -188,3 +188,21 @@ def test_hot_key_split_gives_the_plain_join(spark, odd_dir):
         sorted(rules.high_penalty_alerts(book.penalties, book.loans).collect(), key=str)
     listed = views.overdue_loans(book, hot_rows=2)
     assert sorted(listed.collect(), key=str) == sorted(views.overdue_loans(book).collect(), key=str)
+
+
+def test_absent_columns_take_defaults_and_nulls_stay(spark):
+    from loanbook.sources.defaults import with_defaults
+
+    # Made-up rows for the test: one batch lacks the flags, one has an explicit NULL flag.
+    lacking = spark.createDataFrame([(7, 1, d(2025, 9, 1), D("5.00"))],
+                                    "repayment_id long, loan_id long, repayment_date date, "
+                                    "repayment_amount decimal(18,2)")
+    row = with_defaults(lacking, "repayments").collect()[0]
+    assert (row.is_late, row.is_partial, row.schedule_id) == (False, False, None)
+    explicit = lacking.withColumn("is_late", F.lit(None).cast("boolean"))
+    assert with_defaults(explicit, "repayments").collect()[0].is_late is None
+    fee = spark.createDataFrame([(9, 1, D("1.00"))], "penalty_id long, loan_id long, "
+                                "penalty_amount decimal(18,2)")
+    assert with_defaults(fee, "penalties").collect()[0].applied_date == d(2025, 9, 15)
+    loan = spark.createDataFrame([(1, D("10.00"))], "customer_id long, loan_amount decimal(18,2)")
+    assert with_defaults(loan, "loan_accounts").collect()[0].status == "active"
