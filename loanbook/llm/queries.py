@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm import compression_bands as bands
-from loanbook.llm import language_id, mixing, sharding, token_files, word_bpe
+from loanbook.llm import language_id, mixing, nearest, sharding, token_files, url_filters, word_bpe
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def read(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -61,3 +63,14 @@ def document_bpe(spark: SparkSession, path: str) -> DataFrame:
 def document_mix(spark: SparkSession, path: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
     return mixing.mix_counts(read(spark, path, "documents"))
+
+
+def page_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Every page's host, path, deciding rule and verdict."""
+    pages = read(spark, path, "pages")
+    return url_filters.judge_urls(pages, url_filters.rules_frame(pages, URL_RULES))
+
+
+def embedding_neighbours(spark: SparkSession, path: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest.nearest_vectors(read(spark, path, "embeddings"), F.col("vec_id") % 20 == 0, 20)
