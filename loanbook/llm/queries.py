@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm import compression_bands as bands
-from loanbook.llm import language_id, mixing, nearest, sharding, token_files, url_filters, word_bpe
+from loanbook.llm import jaccard_join, language_id, mixing, nearest, sharding, token_files, url_filters, word_bpe
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -74,3 +74,8 @@ def page_rules(spark: SparkSession, path: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, path: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest.nearest_vectors(read(spark, path, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def document_links(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's class of near copies and its number of links."""
+    return jaccard_join.link_documents(read(spark, path, "documents"))
