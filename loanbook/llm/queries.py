@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm import compression_bands as bands
-from loanbook.llm import jaccard_join, language_id, mixing, nearest, sharding, token_files, url_filters, word_bpe
+from loanbook.llm import (
+    jaccard_join,
+    language_id,
+    mixing,
+    nearest,
+    sharding,
+    substring_dedup,
+    token_files,
+    url_filters,
+    word_bpe,
+)
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -79,3 +89,10 @@ def embedding_neighbours(spark: SparkSession, path: str) -> DataFrame:
 def document_links(spark: SparkSession, path: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
     return jaccard_join.link_documents(read(spark, path, "documents"))
+
+
+def document_repeats(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's words, those cut as repeated, and a digest of those kept."""
+    cut = substring_dedup.cut_repeats(read(spark, path, "documents"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("row.doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
