@@ -11,6 +11,7 @@ every id up in the table of token bytes, whose size the vocabulary bounds.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,7 +30,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Text bytes in a block of documents; a longer text is a block of its own.
 BLOCK_BYTES = 32 << 20
 
+#: Ids and positions handled at a time when a block is put together.
+SLICE_WORDS = 1 << 19
+
 _PACKED = pa.ipc.IpcWriteOptions(compression="zstd")
+#: A byte that no UTF-8 text has.
+_BETWEEN = b"\xff"
 
 
 @lru_cache(maxsize=2)
@@ -48,17 +54,27 @@ def _encoding(ranks_file: str):
     return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=load_ranks(ranks_file), special_tokens={})
 
 
-def _pack(**columns: pa.Array) -> bytes:
-    """Columns of one table as compressed bytes."""
-    batch = pa.record_batch(columns)
+def _pack(**columns) -> bytes:
+    """One row of numbers, lists and byte strings in compressed form."""
+    batch = pa.RecordBatch.from_pylist([columns])
     out = pa.BufferOutputStream()
     with pa.ipc.new_stream(out, batch.schema, options=_PACKED) as stream:
         stream.write_batch(batch)
     return out.getvalue().to_pybytes()
 
 
-def _unpack(data: bytes) -> pa.RecordBatch:
-    return next(iter(pa.ipc.open_stream(data)))
+def _unpack(data: pa.Scalar) -> dict[str, pa.Scalar]:
+    batch = next(iter(pa.ipc.open_stream(data.as_buffer())))
+    return {name: batch.column(name)[0] for name in batch.schema.names}
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """First the low bytes of all numbers, then the next ones: small numbers pack well this way."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
 class _Numbers(dict):
@@ -74,17 +90,17 @@ def _number_words(buckets: int):
 
     def close(block: int, doc_ids: list, sizes: list, numbers: _Numbers, places: list[np.ndarray]):
         words = np.array(list(numbers), dtype=object)
+        place = np.concatenate(places)
+        often = np.argsort(-np.bincount(place, minlength=len(words)), kind="stable")
+        rank = np.empty(len(words), np.int64)
+        rank[often] = np.arange(len(words))
+        words = words[often]
         bucket = np.fromiter((xxhash.xxh3_64_intdigest(w) % buckets for w in words), np.int64, len(words))
+        rows = [(block, -1, _pack(doc_ids=doc_ids, sizes=sizes, places=_planes(rank[place]), buckets=_planes(bucket)))]
         order = np.argsort(bucket, kind="stable")
-        moved = np.empty(len(words), np.int32)
-        moved[order] = np.arange(len(words))
-        cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-        rows = [(block, int(bucket[order[a]]), _pack(words=pa.array(words[order[a:b]], pa.string())))
-                for a, b in zip(cuts, [*cuts[1:], len(words)])]
-        place = moved[np.concatenate([*places, np.zeros(0, np.int32)])]
-        low, high = (place & 0xFFFF).astype(np.uint16), (place >> 16).astype(np.uint16)
-        rows.append((block, -1, _pack(docs=pa.array([{"doc_id": doc_ids, "size": sizes}]),
-                                      low=pa.array([low]), high=pa.array([high]))))
+        for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            if len(own):
+                rows.append((block, int(bucket[own[0]]), _pack(words=_BETWEEN.join(w.encode() for w in words[own]))))
         return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], schema=pa.schema(
             [("block", pa.int64()), ("bucket", pa.int32()), ("data", pa.binary())]))
 
@@ -112,15 +128,19 @@ def _number_words(buckets: int):
 def _encode_bucket(ranks_file: str):
     """The ids of each block's words in one bucket; a word of many blocks is encoded once."""
 
-    def run(rows: pa.Table) -> pa.Table:
-        encode, known, packed = _encoding(ranks_file).encode_ordinary, {}, []
-        for data in rows.column("data"):
-            words = _unpack(data.as_buffer()).column("words").to_pylist()
-            for word in words:
-                if word not in known:
-                    known[word] = encode(word)
-            packed.append(_pack(ids=pa.array([known[word] for word in words], pa.list_(pa.int32()))))
-        return pa.table([rows.column("block"), rows.column("bucket"), pa.array(packed, pa.binary())], rows.schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, known = _encoding(ranks_file).encode_ordinary, {}
+        for batch in batches:
+            packed = []
+            for data in batch.column("data"):
+                words = _unpack(data)["words"].as_py().split(_BETWEEN)
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array(encode(word.decode()), np.int64)
+                ids = [known[word] for word in words]
+                packed.append(_pack(counts=_planes(np.array([len(i) for i in ids])), ids=_planes(np.concatenate(ids))))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("bucket"), pa.array(packed, pa.binary())],
+                                             names=["block", "bucket", "data"])
 
     return run
 
@@ -132,18 +152,29 @@ def _take_ranges(values: np.ndarray, offsets: np.ndarray, which: np.ndarray) ->
     return values[np.arange(ends[-1]) + np.repeat(offsets[which] - ends[:-1], sizes)], ends
 
 
-def _assemble(rows: pa.Table) -> pa.Table:
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block's documents with their ids in the order of the text."""
-    parts = dict(zip(rows.column("bucket").to_pylist(), rows.column("data")))
-    block = _unpack(parts.pop(-1).as_buffer())
-    docs = block.column("docs")[0]
-    place = block.column("high")[0].values.to_numpy().astype(np.int32) << 16 | block.column("low")[0].values.to_numpy()
-    lists = [_unpack(parts[b].as_buffer()).column("ids") for b in sorted(parts)]
-    words = pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
-    values, starts = _take_ranges(words.values.to_numpy(), words.offsets.to_numpy().astype(np.int64), place)
-    ends = starts[np.concatenate([[0], np.cumsum(docs["size"].values.to_numpy())]).astype(np.int64)]
-    return pa.table({"doc_id": docs["doc_id"].values.cast(pa.int64()),
-                     "ids": pa.LargeListArray.from_arrays(ends, values).cast(pa.list_(pa.int32()))})
+    parts = {bucket: _unpack(data) for batch in batches
+             for bucket, data in zip(batch.column("bucket").to_pylist(), batch.column("data"))}
+    block = parts.pop(-1)
+    doc_ids, sizes = block["doc_ids"].values.cast(pa.int64()), block["sizes"].values.to_numpy()
+    order = np.argsort(_numbers(block["buckets"]), kind="stable")
+    at = np.empty(len(order), np.int64)
+    at[order] = np.arange(len(order))
+    none = [np.zeros(0, np.int64)]
+    counts = np.concatenate([*(_numbers(parts[b]["counts"]) for b in sorted(parts)), *none])
+    values = np.concatenate([*(_numbers(parts[b]["ids"]) for b in sorted(parts)), *none]).astype(np.int32)
+    offsets = np.concatenate([[0], np.cumsum(counts)])
+    places = _numbers(block["places"])
+    first = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    row = 0
+    while row < len(sizes):
+        stop = max(row + 1, int(np.searchsorted(first, first[row] + SLICE_WORDS, "right")) - 1)
+        ids, starts = _take_ranges(values, offsets, at[places[first[row]:first[stop]]])
+        ends = starts[first[row:stop + 1] - first[row]].astype(np.int32)
+        yield pa.RecordBatch.from_arrays([doc_ids.slice(row, stop - row), pa.ListArray.from_arrays(ends, ids)],
+                                         names=["doc_id", "ids"])
+        row = stop
 
 
 def encode_documents(docs: DataFrame, ranks_file: str, folder: str | None = None) -> DataFrame:
