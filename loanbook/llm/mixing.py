@@ -20,6 +20,8 @@ SHARE = 1.5
 MAX_EPOCHS = 2.0
 #: Documents of a source are dealt into so many ranges of their random place.
 RANGES = 4096
+#: Rows of one source meet its plan in so many groups, as one source may hold most rows.
+GROUPS = 64
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
@@ -101,6 +103,14 @@ def plan_mix(measured: DataFrame, weights: Sequence[float] = WEIGHTS, share: flo
         .select("t.source", "source_size", "target", "whole", "cut", "last")
 
 
+def _join_plan(placed: DataFrame, plan: DataFrame) -> DataFrame:
+    """Join rows ``d`` (``source``, ``place``) with their source's plan ``p``, spread over groups."""
+    spread = plan.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
+    grouped = placed.withColumn("group", F.pmod(F.shiftright("place", 20), F.lit(GROUPS)))
+    return grouped.alias("d").join(
+        spread.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.group") == F.col("p.group")))
+
+
 def _repeats(place):
     """How often the plan ``p`` takes a row at ``place``."""
     again = (_range(place) < F.col("p.cut")) | ((_range(place) == F.col("p.cut")) & (place <= F.col("p.last")))
@@ -117,7 +127,7 @@ def mix_counts(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float
     """
     measured = measure_documents(docs, seed)
     plan = plan_mix(measured, weights, share, max_epochs)
-    return measured.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))).select(
+    return _join_plan(measured, plan).select(
         "d.doc_id", "d.size", "p.source_size", "p.target", _repeats(F.col("d.place")).alias("repeats"), "d.source") \
         .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"),
                 "source", "repeats")
@@ -128,5 +138,5 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
     """The mix itself: every row of ``docs`` with all its columns, as often as the mix takes it."""
     plan = plan_mix(measure_documents(docs, seed), weights, share, max_epochs)
     placed = docs.select(F.struct("*").alias("row"), F.col("source").alias("source"), _place(seed).alias("place"))
-    return placed.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))) \
+    return _join_plan(placed, plan) \
         .select("d.row", F.explode(F.array_repeat(F.lit(0), _repeats(F.col("d.place"))))).select("row.*")
