@@ -19,12 +19,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanbook.llm.word_bpe import PATTERN
 from loanbook.session import run_folder
 
 SKIPPABLE = 0x184D2A5E
@@ -32,8 +34,8 @@ SEEKABLE = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 NO_ID = -(2**63)
 END_OF_TEXT = 0
-#: Pieces of text whose ids a worker remembers.
-REMEMBERED = 400_000
+#: Words, and pieces of text, whose ids a worker remembers.
+REMEMBERED = 700_000
 
 _LOOSE_SPACE = re.compile(r" (?!\S)|(?<!\S) ")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -93,35 +95,61 @@ class TokenReader:
         return np.frombuffer(self.frame(place), "<u4")
 
 
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the other bytes in turn
+    for the characters from U+0100 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = (b for b in range(0x100) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + k) for k, b in enumerate(others)}
+
+
+class _Remembering(dict):
+    """Keeps what ``find`` returns for each key."""
+
+    def __init__(self, find):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.find(key)
+        return value
+
+
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the pieces.
+    """Encodes texts with a byte-level BPE tokenizer and remembers words and pieces.
 
-    The tokenizer's split pattern always cuts before a single space between two
-    other characters, and no token spans a cut. So the ids of a text are those
-    of its pieces in a row, and each piece has to be encoded only once.
+    The split pattern always cuts before a single space between two other
+    characters, and no token spans a cut. So a text's ids are those of its
+    pieces in a row, and a piece's ids those of its words.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        model = Tokenizer.from_file(tokenizer_file).model
+        characters, words = byte_characters(), regex.compile(PATTERN).findall
+
+        def word_ids(word: str) -> bytes:
+            shown = word.encode().decode("latin-1").translate(characters)
+            return np.array([token.id for token in model.tokenize(shown)], "<u4").tobytes()
+
+        self.words = _Remembering(word_ids)
+        self.known = _Remembering(lambda piece: b"".join(map(self.words.__getitem__, words(piece))))
 
     @staticmethod
     def pieces(text: str) -> list[str]:
         parts = _BETWEEN_WORDS.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
         return parts[:1] + [" " + part for part in parts[1:]]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [self.pieces(text) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list({piece for parts in split for piece in parts}.difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        for kept in (self.words, self.known):
+            if len(kept) > REMEMBERED:
+                kept.clear()
+        return b"".join(map(self.known.__getitem__, self.pieces(text)))
 
 
 @lru_cache(maxsize=2)
@@ -150,7 +178,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     def write(batches):
         place, path = open_folder(folder)
-        writer = None
+        writer, encode = None, _encoder(tokenizer_file).encode
         for whole in batches:
             for at in range(0, whole.num_rows, batch_rows):
                 batch = whole.slice(at, batch_rows)
@@ -160,8 +188,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                     name = f"{path.rstrip('/')}/tokens-{number:06d}-{uuid.uuid4().hex[:8]}.zst"
                     out = place.open_output_stream(name, compression=None)
                     writer, end = TokenWriter(out), struct.pack("<I", end_id)
-                texts = [text or "" for text in batch.column("text").to_pylist()]
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), _encoder(tokenizer_file).encode(texts)):
+                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                    ids = encode(text or "")
                     writer.add(doc_id, ids + end)
                     n_ids += len(ids) // 4 + 1
         if writer is not None:
