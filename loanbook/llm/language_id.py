@@ -67,14 +67,18 @@ def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS, ridg
     """Solve the one-versus-rest regressions; the first texts of each language are the landmarks."""
     names = sorted(set(languages))
     label = np.array([names.index(x) for x in languages], dtype=int)
-    held = presence(texts, columns)
-    held /= np.sqrt(np.maximum(held.sum(axis=1, keepdims=True), 1.0))
+
+    def scaled(part: list[str]) -> np.ndarray:
+        held = presence(part, columns)
+        return held / np.sqrt(np.maximum(held.sum(axis=1, keepdims=True), 1.0))
+
     chosen = np.concatenate([np.flatnonzero(label == k)[:landmarks] for k in range(len(names))])
-    marks = held[chosen]
+    marks = np.concatenate([scaled([texts[k]]) for k in chosen])
+    likeness = np.concatenate([scaled(texts[at:at + 32]) @ marks.T for at in range(0, len(texts), 32)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     usable = values > 1e-6 * values.max()
     root = vectors[:, usable] / np.sqrt(values[usable])
-    mapped = (held @ marks.T) @ root
+    mapped = likeness @ root
     wanted = np.where(label[:, None] == np.arange(len(names)), 1.0, -1.0)
     share = len(label) / (len(names) * np.bincount(label))[label][:, None]
     inner = mapped.T @ (mapped * share) + ridge * np.eye(mapped.shape[1])

@@ -34,8 +34,8 @@ SEEKABLE = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 NO_ID = -(2**63)
 END_OF_TEXT = 0
-#: Words, and pieces of text, whose ids a worker remembers.
-REMEMBERED = 700_000
+#: Words, and pieces of text, whose ids a worker remembers, at about 200 bytes each.
+WORDS, PIECES = 700_000, 700_000
 
 _LOOSE_SPACE = re.compile(r" (?!\S)|(?<!\S) ")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -44,7 +44,7 @@ _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 class TokenWriter:
     """Writes documents to one file in the seekable format."""
 
-    def __init__(self, out, level: int = 3):
+    def __init__(self, out, level: int = 1):
         self.out, self.frames, self.doc_ids = out, [], []
         self.packer = zstandard.ZstdCompressor(level=level, write_checksum=True)
 
@@ -146,8 +146,8 @@ class PieceEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        for kept in (self.words, self.known):
-            if len(kept) > REMEMBERED:
+        for kept, most in ((self.words, WORDS), (self.known, PIECES)):
+            if len(kept) > most:
                 kept.clear()
         return b"".join(map(self.known.__getitem__, self.pieces(text)))
 
@@ -233,7 +233,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
 
     before = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("path", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("start"))
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return placed.repartition(max(1, files.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_round_trip(docs: DataFrame, tokenizer_file: str, folder: str | None = None) -> DataFrame:
