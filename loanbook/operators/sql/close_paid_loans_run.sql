@@ -9,7 +9,7 @@ x AS (
   FROM loan_accounts l LEFT JOIN d ON d.loan_id = l.loan_id LEFT JOIN p ON p.loan_id = l.loan_id),
 y AS (
   SELECT *, CASE WHEN old_status IN ('closed', 'prepaid') THEN 'already_closed'
-                 WHEN total_paid >= total_due THEN 'closed' ELSE 'not_fully_paid' END AS outcome
+                 WHEN old_status IS NOT NULL AND total_paid >= total_due THEN 'closed' ELSE 'not_fully_paid' END AS outcome
   FROM x)
 SELECT loan_id, total_due, total_paid, old_status,
        CASE WHEN outcome = 'closed' THEN 'closed' ELSE old_status END AS new_status, outcome

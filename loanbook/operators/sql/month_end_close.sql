@@ -21,7 +21,7 @@ x AS (
   LEFT JOIN lg ON lg.loan_id = l.loan_id),
 y AS (
   SELECT *, CASE WHEN st IN ('closed', 'prepaid') THEN 'already_closed'
-                 WHEN paid >= due THEN 'closed' ELSE 'not_fully_paid' END AS close_outcome,
+                 WHEN st IS NOT NULL AND paid >= due THEN 'closed' ELSE 'not_fully_paid' END AS close_outcome,
          coalesce(st = 'prepaid', FALSE) AND loan_amount - paid > 0
            AND TIMESTAMP '2025-09-15 12:00:00' < CAST(due_date AS TIMESTAMP) AS applies
   FROM x)

@@ -158,12 +158,18 @@ def refresh(store: AggregateStore, changes: DataFrame, terms_of, loans: DataFram
     return store.rows()
 
 
-def yearly_step_ends(changes: DataFrame) -> list[dt.date]:
-    """Last day of every calendar year holding a landing day of ``changes``."""
+def yearly_step_ends(changes: DataFrame, complete_through: dt.date | None = None) -> list[dt.date]:
+    """Ends of the fold steps, one a calendar year; the last is the last landing day.
+
+    The day of the last step is stored as folded, so rows that land after it
+    are folded by the next refresh. Pass ``complete_through`` while a day is
+    still receiving rows: later days then wait until they are complete.
+    """
     lo, hi = changes.agg(F.min("landing_day"), F.max("landing_day")).first()
     if lo is None:
         return []
-    return [dt.date(y, 12, 31) for y in range(lo.year, hi.year + 1)]
+    last = hi if complete_through is None else min(hi, complete_through)
+    return [min(dt.date(y, 12, 31), last) for y in range(lo.year, last.year + 1)]
 
 
 def landed(df: DataFrame) -> DataFrame:

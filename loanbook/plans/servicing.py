@@ -23,6 +23,7 @@ from loanbook.functions.dates import AS_OF, as_timestamp
 from loanbook.operators import rules, servicing
 from loanbook.operators.lateness import ALL_DUE, LINKED
 from loanbook.session import run_folder
+from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
 from loanbook.sources.defaults import with_defaults
 from loanbook.sources.storage import RUN_COLUMN, TableStore, number_rows
@@ -33,6 +34,7 @@ FEES = "penalties"
 REPAYMENTS = "repayments"
 STATEMENTS = "loan_monthly_summary"
 LOANS = "loan_accounts"
+NEW_LOANS = "new_loan_accounts"
 REJECTED = "rejected_status_updates"
 
 
@@ -164,9 +166,17 @@ def apply_status_updates_run(book: LoanBook, store: TableStore, run_id: str,
 
 def append_loans(existing: DataFrame, batch: DataFrame, store: TableStore, run_id: str,
                  order: list[str]) -> DataFrame:
-    """Number a batch of new loans above the existing maximum and append it."""
-    numbered = servicing.number_new_loans(existing, batch, order)
-    return store.append(LOANS, numbered, run_id)
+    """Number a batch of new loans above the existing maximum; the next loan
+    snapshot holds the existing loans and the batch. Returns the batch."""
+    numbered = store.append(NEW_LOANS, servicing.number_new_loans(existing, batch, order), run_id)
+    store.write_snapshot(LOANS, existing.unionByName(numbered, allowMissingColumns=True), run_id)
+    return numbered
+
+
+def current_book(book: LoanBook, store: TableStore) -> LoanBook:
+    """``book`` with the loans as the jobs on ``store`` left them."""
+    loans = store.current(LOANS, S.LOAN_ACCOUNTS)
+    return book if loans is None else book.replace(loans=loans)
 
 
 # --- runnable over extracts ------------------------------------------------------

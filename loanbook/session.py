@@ -28,16 +28,18 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "loanbook",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings.
 
-    With ``master=None`` the master comes from the environment (``spark-submit``).
+    Without ``shuffle_partitions`` the cluster's own setting holds. With
+    ``master=None`` the master comes from the environment (``spark-submit``).
     """
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

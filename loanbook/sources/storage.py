@@ -6,8 +6,8 @@ follow three rules:
 * **Snapshots** (the next loan table) go to a new folder per version and are
   never written over a path that is being read.
 * **Appends** (history rows, alerts, fees, statements, repayments) land in a
-  ``run_id=<run>`` partition written with dynamic partition overwrite, so
-  re-running the same run replaces its own rows and adds nothing.
+  ``run_id=<run>`` folder of their own that a rerun replaces as a whole, so it
+  adds nothing and leaves nothing behind, even if it has no rows.
 * **Identity ids** are numbered without a single-task global sort: rows are
   range-partitioned on the ordering keys, numbered within each partition,
   and shifted by the sizes of the earlier partitions (one small row per
@@ -17,6 +17,7 @@ follow three rules:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from loanbook.session import checkpoint_root
 
 RUN_COLUMN = "run_id"
+VERSIONS = T.StructType([T.StructField("turn", T.LongType()), T.StructField("version", T.StringType())])
 
 
 @dataclass
@@ -39,9 +41,7 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame, run_id: str) -> DataFrame:
         """Write ``df`` as run ``run_id`` of table ``name``; a rerun replaces it."""
-        out = df.withColumn(RUN_COLUMN, F.lit(run_id))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(RUN_COLUMN).parquet(self.path(name))
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/{RUN_COLUMN}={quote(run_id, safe='')}")
         return self.read_run(name, run_id, df.schema)
 
     def read(self, name: str, schema=None) -> DataFrame:
@@ -64,11 +64,23 @@ class TableStore:
         return self.read(name, schema).filter(F.col(RUN_COLUMN) == run_id).drop(RUN_COLUMN)
 
     def write_snapshot(self, name: str, df: DataFrame, version: str) -> DataFrame:
-        """Write version ``version`` of table ``name`` to its own folder and read it back."""
+        """Write version ``version`` of table ``name`` to its own folder and read it back.
+
+        It is then listed as the current version; :meth:`current` reads it.
+        """
         target = f"{self.path(name)}/version={version}"
         df.write.mode("overwrite").parquet(target)
+        listed = f"{name}_versions"
+        turn = self.read(listed, VERSIONS).agg(F.coalesce(F.max("turn"), F.lit(0))).first()[0] + 1
+        self.append(listed, literal_rows(self.spark, [(turn, version)], VERSIONS), version)
         return self.spark.read.schema(df.schema).parquet(target)
 
+    def current(self, name: str, schema: T.StructType) -> DataFrame | None:
+        """The snapshot of table ``name`` that was written last, or None if there is none."""
+        last = self.read(f"{name}_versions", VERSIONS).orderBy(F.desc("turn")).first()
+        return None if last is None else self.spark.read.schema(schema).parquet(
+            f"{self.path(name)}/version={last['version']}")
+
 
 def number_rows(df: DataFrame, order: list, start: int | DataFrame, id_col: str,
                 partitions: int | None = None) -> DataFrame:
