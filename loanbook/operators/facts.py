@@ -62,22 +62,3 @@ def paid_by_loan(book: LoanBook) -> DataFrame:
     """``loan_id, total_paid, payments`` over both repayment tables, repeats included."""
     return book.all_repayments().groupBy("loan_id").agg(
         F.sum("repayment_amount").alias("total_paid"), F.count(F.lit(1)).alias("payments"))
-
-
-HOT_ROWS = 1_000_000
-
-
-def split_hot_join(facts: DataFrame, dim: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Inner join of row-level ``facts`` to ``dim`` (one row per ``key``), with hot keys split off.
-
-    A key holding more than ``hot_rows`` fact rows is hot. There are at most
-    ``rows / hot_rows`` of them, so their dimension rows have a proven size
-    bound and are broadcast: the hot fact rows join where they are read,
-    without a shuffle that would send a third of the table to one task. The
-    other keys join the usual way.
-    """
-    hot_keys = facts.groupBy(key).count().filter(F.col("count") > hot_rows).select(key)
-    hot_dim = dim.join(hot_keys, key, "left_semi")
-    hot = facts.join(F.broadcast(hot_keys), key, "left_semi").join(F.broadcast(hot_dim), key)
-    cold = facts.join(F.broadcast(hot_keys), key, "left_anti").join(dim, key)
-    return hot.unionByName(cold)

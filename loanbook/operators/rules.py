@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.codes import code
 from loanbook.functions.dates import AS_OF, as_of_lit
-from loanbook.operators.facts import HOT_ROWS, split_hot_join
 from loanbook.operators.lateness import ALL_DUE, LINKED
 from loanbook.sources.book import LoanBook
 
@@ -113,15 +112,14 @@ def repayment_rules(book: LoanBook, batch: DataFrame, as_of: dt.datetime = AS_OF
 
 
 def high_penalty_alerts(batch: DataFrame, loans: DataFrame, as_of: dt.datetime = AS_OF,
-                        threshold: str = "0.1", hot_rows: int = HOT_ROWS) -> DataFrame:
+                        threshold: str = "0.1") -> DataFrame:
     """One alert per batch fee strictly above ``threshold`` times its loan's principal.
 
-    Fees of a hot loan join its principal without a shuffle (see
-    :func:`loanbook.operators.facts.split_hot_join`).
+    The fees of a hot loan are split over tasks by adaptive execution.
     """
     principal = loans.select("loan_id", "loan_amount")
     limit = F.col("loan_amount") * F.lit(threshold).cast("decimal(4,3)")
-    joined = split_hot_join(batch, principal, "loan_id", hot_rows)
+    joined = batch.join(principal, "loan_id")
     return joined.filter(F.col("penalty_amount") > limit).select(
         "loan_id", "penalty_id",
         F.concat(F.lit(ALERT_TEXT), F.col("penalty_amount").cast("decimal(18,2)").cast("string"),

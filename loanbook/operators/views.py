@@ -53,19 +53,18 @@ def customer_loan_summary(book: LoanBook, fanout: bool = True) -> DataFrame:
             F.coalesce(F.col("fees"), F.lit(0)).cast(MONEY38).alias("total_penalty"))
 
 
-def overdue_loans(book: LoanBook, as_of: dt.datetime = AS_OF,
-                  hot_rows: int = facts.HOT_ROWS) -> DataFrame:
+def overdue_loans(book: LoanBook, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Loans that are overdue, or open with a due date (midnight) before ``as_of``.
 
-    The loans of a customer with very many loans pick up the name without a
-    shuffle (see :func:`loanbook.operators.facts.split_hot_join`).
+    The loans of a customer with very many are split over tasks by adaptive
+    execution.
     """
     as_of = as_timestamp(as_of)
     due_before = F.col("due_date").cast("timestamp_ntz") < F.lit(as_of.isoformat(sep=" ")) \
         .cast("timestamp_ntz")
     listed = book.loans.filter(code_is("status", "overdue") | (is_open("status") & due_before))
     names = book.borrowers.select("customer_id", "full_name")
-    return facts.split_hot_join(listed, names, "customer_id", hot_rows).select(
+    return listed.join(names, "customer_id").select(
         "loan_id", "customer_id", "full_name", "loan_type", "loan_amount", "start_date",
         "due_date", "status",
         F.datediff(F.lit(as_of.date()), F.col("due_date")).cast("int").alias("days_overdue"))

@@ -173,21 +173,11 @@ def test_status_change_log_between_snapshots(book):
     assert rules.status_changes(book.loans, nulled).count() == 0
 
 
-def test_hot_key_split_gives_the_plain_join(spark, odd_dir):
-    from loanbook.operators.facts import split_hot_join
-
+def test_row_level_joins_read_each_table_once(spark, odd_dir):
     book = LoanBook.read(spark, odd_dir)
-    principal = book.loans.select("loan_id", "loan_amount")
-    plain = book.penalties.join(principal, "loan_id")
-    for hot_rows in (0, 5, 10 ** 9):
-        split = split_hot_join(book.penalties, principal, "loan_id", hot_rows)
-        assert sorted(split.select(*plain.columns).collect(), key=str) == \
-            sorted(plain.collect(), key=str)
-    alerts = rules.high_penalty_alerts(book.penalties, book.loans, hot_rows=3)
-    assert sorted(alerts.collect(), key=str) == \
-        sorted(rules.high_penalty_alerts(book.penalties, book.loans).collect(), key=str)
-    listed = views.overdue_loans(book, hot_rows=2)
-    assert sorted(listed.collect(), key=str) == sorted(views.overdue_loans(book).collect(), key=str)
+    for rows in (rules.high_penalty_alerts(book.penalties, book.loans), views.overdue_loans(book)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation ") == 2 and plan.count("Join") == 1
 
 
 def test_absent_columns_take_defaults_and_nulls_stay(spark):
