@@ -130,27 +130,26 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    texts = docs.select(key.alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "text"]
+    rows = docs.select(F.struct(*others).alias("row"), key.alias("doc_id"), F.xxhash64("text").alias("version"), "text")
     ids = docs.select(key.alias("doc_id"), F.xxhash64("text").alias("version"), F.unhex(F.md5("text")).alias("digest"))
     first = ids.groupBy("digest", "version").agg(F.min("doc_id").alias("first"))
     copies = ids.join(first, ["digest", "version"]).where(F.col("doc_id") > F.col("first")) \
         .select("doc_id", "version").distinct()
 
-    seeds = texts.mapInArrow(_seed, "anchor long, version long")
+    seeds = rows.select("version", "text").mapInArrow(_seed, "anchor long, version long")
     shared = seeds.groupBy("anchor").agg(F.min("version").alias("a"), F.max("version").alias("b")) \
         .where("a != b").select("anchor")
     listed = seeds.join(shared, "anchor").groupBy("version").agg(F.collect_set("anchor").alias("anchors")) \
         .join(first, "version").select(F.col("first").alias("doc_id"), "version", "anchors").checkpoint()
 
-    passages = texts.join(listed, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]).mapInArrow(
+    # Whole rows go in, although only texts are looked at: so both joins share one shuffle of the documents.
+    passages = rows.join(listed, ["doc_id", "version"]).mapInArrow(
         _extend, "passage long, anchor long, doc_id long, version long, start int")
     firsts = passages.groupBy("passage", "anchor").agg(F.min(F.struct("doc_id", "version", "start")).alias("at")) \
         .groupBy("at.doc_id", "at.version").agg(F.collect_list("at.start").alias("firsts"))
     changes = listed.join(firsts, ["doc_id", "version"], "left").withColumn("copy", F.lit(False)).unionByName(
         copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
 
-    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "text"]
-    rows = docs.select(F.struct(*others).alias("row"), key.alias("doc_id"), F.xxhash64("text").alias("version"), "text") \
-        .join(changes, ["doc_id", "version"], "left").select("row", "text", "anchors", "firsts", "copy")
-    kind = docs.select(F.struct(*others).alias("row")).schema["row"].dataType.simpleString()
-    return rows.mapInArrow(_cut, f"row {kind}, text string, n_words long, n_removed long")
+    kind = rows.schema["row"].dataType.simpleString()
+    return rows.join(changes, ["doc_id", "version"], "left").select("row", "text", "anchors", "firsts", "copy").mapInArrow(_cut, f"row {kind}, text string, n_words long, n_removed long")
