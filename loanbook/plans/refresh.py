@@ -60,38 +60,47 @@ PENALTY_ANALYSIS = AggregateSpec(
                   T.StructField("cnt", T.LongType())]))
 
 
-def daily_balance_terms(changes: DataFrame, loans: DataFrame,
-                        pre_aggregate: bool = True) -> DataFrame:
-    """Signed terms of ledger change rows: disbursements add, repayments subtract,
-    other types add 0; entries of unknown loans drop.
-
-    With ``pre_aggregate`` the terms are summed per (loan, day) before the
-    loan join, so a hot loan crosses the shuffle as one row per day.
-    """
+def ledger_sums(changes: DataFrame) -> DataFrame:
+    """Signed sums of ledger change rows per loan and day: disbursements add,
+    repayments subtract, other types add 0."""
     kind = code("transaction_type")
     sign = F.col("sign")
     change = F.when(kind == "disbursement", F.col("amount")) \
         .when(kind == "repayment", -F.col("amount")).otherwise(F.lit(0))
     terms = changes.select("loan_id", F.col("transaction_date").alias("balance_date"),
                            (change * sign).alias("value"), sign.cast("long").alias("n"))
-    if pre_aggregate:
-        terms = terms.groupBy("loan_id", "balance_date").agg(
-            F.sum("value").alias("value"), F.sum("n").alias("n"))
-    return terms.join(loans.select("loan_id", "customer_id"), "loan_id")
+    return terms.groupBy("loan_id", "balance_date").agg(F.sum("value").alias("value"), F.sum("n").alias("n"))
 
 
-def penalty_analysis_terms(changes: DataFrame, loans: DataFrame,
-                           pre_aggregate: bool = True) -> DataFrame:
-    """Signed terms of fee change rows per normalised loan type and month."""
+def fee_sums(changes: DataFrame) -> DataFrame:
+    """Signed sums of fee change rows per loan and month."""
     sign = F.col("sign")
     terms = changes.select("loan_id", F.year("applied_date").alias("penalty_year"),
                            F.month("applied_date").alias("penalty_month"),
                            (F.col("penalty_amount") * sign).alias("value"),
                            sign.cast("long").alias("n"))
-    if pre_aggregate:
-        terms = terms.groupBy("loan_id", "penalty_year", "penalty_month").agg(
-            F.sum("value").alias("value"), F.sum("n").alias("n"))
-    return terms.join(loans.select("loan_id", code("loan_type").alias("loan_type")), "loan_id")
+    return terms.groupBy("loan_id", "penalty_year", "penalty_month").agg(
+        F.sum("value").alias("value"), F.sum("n").alias("n"))
+
+
+def with_customers(sums: DataFrame, loans: DataFrame) -> DataFrame:
+    """Sums per loan with the loan's customer; those of unknown loans drop."""
+    return sums.join(loans.select("loan_id", "customer_id"), "loan_id")
+
+
+def with_loan_types(sums: DataFrame, loans: DataFrame) -> DataFrame:
+    """Sums per loan with the loan's normalised type; those of unknown loans drop."""
+    return sums.join(loans.select("loan_id", code("loan_type").alias("loan_type")), "loan_id")
+
+
+def daily_balance_terms(changes: DataFrame, loans: DataFrame) -> DataFrame:
+    """Ledger change rows as signed terms; a hot loan meets the loan table as one row a day."""
+    return with_customers(ledger_sums(changes), loans)
+
+
+def penalty_analysis_terms(changes: DataFrame, loans: DataFrame) -> DataFrame:
+    """Fee change rows as signed terms; a hot loan meets the loan table as one row a month."""
+    return with_loan_types(fee_sums(changes), loans)
 
 
 def fold(stored: DataFrame, terms: DataFrame, spec: AggregateSpec) -> DataFrame:

@@ -1,8 +1,9 @@
 """The loan book: the raw extracts as typed DataFrames.
 
 Every table is read with its declared schema (no inference). A folder holds
-one Parquet dataset per table, named ``<table>.parquet``. Columns absent from
-a file read as NULL; the insert jobs give absent columns their defaults.
+one Parquet dataset per table, named ``<table>.parquet``. A loan status or
+repayment flag absent from a file reads as its default, other absent columns as
+NULL: a default that is the day of the insert is only known to the insert jobs.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ TABLE_ATTRS = {
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one extract with its declared schema."""
-    schema = S.RAW_TABLES[name]
+    schema = S.scan_schema(name)
     location = f"{path.rstrip('/')}/{name}.{fmt}" if fmt == "parquet" else f"{path.rstrip('/')}/{name}"
     return spark.read.schema(schema).format(fmt).load(location)
 
@@ -64,7 +65,7 @@ class LoanBook:
         """Build a book from DataFrames keyed by attribute or table name.
 
         Missing tables are empty. Each frame is projected onto its declared
-        schema, so extra columns drop and absent ones read as NULL.
+        schema, so extra columns drop and absent ones read as in :meth:`read`.
         """
         by_attr = {}
         for name, attr in TABLE_ATTRS.items():
@@ -91,7 +92,7 @@ class LoanBook:
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Project ``df`` onto the declared schema of ``name``."""
     schema = S.RAW_TABLES[name]
-    cols = set(df.columns)
+    cols, absent = set(df.columns), S.ABSENT.get(name, {})
     return df.select(*[
-        (F.col(f.name) if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name)
+        (F.col(f.name) if f.name in cols else F.expr(absent.get(f.name, "NULL"))).cast(f.dataType).alias(f.name)
         for f in schema.fields])

@@ -19,10 +19,9 @@ from loanbook.sources import schemas as S
 def _defaults(as_of: dt.datetime) -> dict[str, dict[str, Column]]:
     as_of = as_timestamp(as_of)
     now, today = as_of_lit(as_of), F.lit(as_of.date())
-    return {
+    fixed = {table: {c: F.expr(value) for c, value in columns.items()} for table, columns in S.ABSENT.items()}
+    return fixed | {
         "borrowers": {"created_at": now},
-        "loan_accounts": {"status": F.lit(S.DEFAULT_STATUS)},
-        "repayments": {"is_late": F.lit(False), "is_partial": F.lit(False)},
         "penalties": {"applied_date": today},
         "ledger_entries": {"transaction_date": today},
     }

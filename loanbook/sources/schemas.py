@@ -94,5 +94,17 @@ CODE_COLUMNS = {
     "loan_status_updates": ["status"],
 }
 
-# Defaults a column takes when it is absent from a delivered row set.
+# Defaults a column takes when it is absent from a delivered row set or file (SQL literals).
 DEFAULT_STATUS = "active"
+ABSENT = {
+    "loan_accounts": {"status": f"'{DEFAULT_STATUS}'"},
+    "repayments": {"is_late": "false", "is_partial": "false"},
+}
+
+
+def scan_schema(name: str) -> T.StructType:
+    """The declared schema of an extract, by which files that lack a column read as its default."""
+    absent = ABSENT.get(name, {})
+    return T.StructType([
+        T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": absent[f.name]} if f.name in absent else None)
+        for f in RAW_TABLES[name].fields])

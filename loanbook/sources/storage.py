@@ -75,11 +75,16 @@ class TableStore:
         self.append(listed, literal_rows(self.spark, [(turn, version)], VERSIONS), version)
         return self.spark.read.schema(df.schema).parquet(target)
 
+    def current_version(self, name: str) -> str | None:
+        """The version of table ``name`` that was written last, or None if there is none."""
+        last = self.read(f"{name}_versions", VERSIONS).orderBy(F.desc("turn")).first()
+        return None if last is None else last["version"]
+
     def current(self, name: str, schema: T.StructType) -> DataFrame | None:
         """The snapshot of table ``name`` that was written last, or None if there is none."""
-        last = self.read(f"{name}_versions", VERSIONS).orderBy(F.desc("turn")).first()
+        last = self.current_version(name)
         return None if last is None else self.spark.read.schema(schema).parquet(
-            f"{self.path(name)}/version={last['version']}")
+            f"{self.path(name)}/version={last}")
 
 
 def number_rows(df: DataFrame, order: list, start: int | DataFrame, id_col: str,

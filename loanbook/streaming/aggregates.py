@@ -1,86 +1,101 @@
 """Stored aggregates maintained from a fact stream.
 
 The fact table arrives as Parquet files in a landing folder and is read with
-``readStream`` (oldest files first), joined to the static loan table and
-aggregated with Spark's stateful streaming aggregation in ``update`` mode.
-No watermark is set: entries that land months after their business date
-still update their group, and nothing is dropped for lateness. Progress and
-the aggregation state live in the query's checkpoint, so a restart resumes
-without loss or double counting.
+``readStream`` (oldest files first). Spark's stateful streaming aggregation
+sums the facts per loan and day or month in ``update`` mode, partly before the
+shuffle, so a hot loan adds few rows. The loan table only meets these sums, when
+the aggregate is read. No watermark is set: entries that land months after
+their business date still update their group, and nothing is dropped for
+lateness. Progress and the aggregation state live in the query's checkpoint, so
+a restart resumes without loss or double counting.
 
 Each micro-batch writes the groups it updated, with their new absolute
-values, into its own ``batch_id`` partition of an updates table (a replayed
-batch rewrites the same partition). The current aggregate is, per group,
-the row of the latest batch that touched it, so a micro-batch costs the
-size of its updates, not of the whole aggregate.
+values, as a run of its own in an updates table (a replayed batch rewrites the
+same run), so it costs the size of its updates, not of the whole aggregate.
+When a stream stops, the latest row of every group goes into the next version
+of the groups; readers take that version and the updates after it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.plans.refresh import (DAILY_BALANCE, PENALTY_ANALYSIS, AggregateSpec,
-                                    daily_balance_terms, penalty_analysis_terms)
+from loanbook.plans.refresh import (DAILY_BALANCE, PENALTY_ANALYSIS, fee_sums, fold, ledger_sums,
+                                    with_customers, with_loan_types)
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
-from loanbook.sources.storage import TableStore
+from loanbook.sources.storage import RUN_COLUMN, TableStore, empty_frame
 
 UPDATES = "updates"
+GROUPS = "groups"
 
-
-def aggregate_stream(spark: SparkSession, landing: str, schema: T.StructType, loans: DataFrame,
-                     spec: AggregateSpec, terms_of, max_files: int = 1) -> DataFrame:
-    """The streaming aggregate of the facts landing under ``landing``."""
-    facts = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files) \
-        .parquet(landing).withColumn("sign", F.lit(1))
-    terms = terms_of(facts, loans, pre_aggregate=False)
-    agg = [F.sum("value").alias(spec.value), F.sum("n").alias("cnt")]
-    agg += [F.max(a).alias(a) for a in spec.attributes]
-    return terms.groupBy(*spec.keys).agg(*agg) \
-        .select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+_SUMS = [T.StructField("value", T.DecimalType(38, 2)), T.StructField("n", T.LongType())]
+LEDGER_GROUPS = T.StructType([T.StructField("loan_id", T.LongType()),
+                              T.StructField("balance_date", T.DateType()), *_SUMS])
+FEE_GROUPS = T.StructType([T.StructField("loan_id", T.LongType()),
+                           T.StructField("penalty_year", T.IntegerType()),
+                           T.StructField("penalty_month", T.IntegerType()), *_SUMS])
 
 
 def run_aggregate_stream(spark: SparkSession, landing: str, schema: T.StructType,
-                         loans: DataFrame, spec: AggregateSpec, terms_of, store_root: str,
-                         checkpoint: str, max_files: int = 1, timeout: float | None = None) -> None:
-    """Process every file now in ``landing`` (``availableNow``) and stop.
+                         sums_of: Callable[[DataFrame], DataFrame], groups: T.StructType, root: str,
+                         max_files: int = 1, timeout: float | None = None) -> TableStore:
+    """Process every file now in ``landing`` (``availableNow``), stop and return the store.
 
-    Calling it again with the same ``checkpoint`` resumes where it stopped.
+    Calling it again with the same ``root`` resumes where it stopped.
     """
-    store = TableStore(spark, store_root)
+    store = TableStore(spark, f"{root}/store")
+    facts = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files) \
+        .parquet(landing).withColumn("sign", F.lit(1))
+    sums = sums_of(facts).select(*[F.col(f.name).cast(f.dataType) for f in groups.fields])
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         store.append(UPDATES, batch, f"{batch_id:010d}")
 
-    query = aggregate_stream(spark, landing, schema, loans, spec, terms_of, max_files) \
-        .writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+    query = sums.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint") \
         .foreachBatch(write_updates).trigger(availableNow=True).start()
-    query.awaitTermination(timeout)
+    finished = query.awaitTermination(timeout)
     if query.exception() is not None:
         raise query.exception()
+    if timeout is None or finished:
+        compact(store, groups)
+    return store
+
+
+def current_groups(store: TableStore, groups: T.StructType) -> DataFrame:
+    """Per group, the sums written by the latest micro-batch that touched it."""
+    updates, base = store.read(UPDATES, groups), store.current_version(GROUPS)
+    if base is not None:
+        updates = updates.filter(F.col(RUN_COLUMN) > base).unionByName(
+            store.current(GROUPS, groups).withColumn(RUN_COLUMN, F.lit(base)))
+    keys = [name for name in groups.fieldNames() if name not in ("value", "n")]
+    return updates.groupBy(*keys).agg(F.max_by(F.struct("value", "n"), RUN_COLUMN).alias("last")) \
+        .select(*keys, "last.value", "last.n")
 
 
-def current_aggregate(spark: SparkSession, store_root: str, spec: AggregateSpec) -> DataFrame:
-    """Per group, the values written by the latest micro-batch that touched it."""
-    updates = TableStore(spark, store_root).read(UPDATES, spec.schema)
-    fields = spec.schema.fieldNames()
-    latest = updates.groupBy(*spec.keys).agg(
-        F.max_by(F.struct(*fields), F.col("run_id")).alias("r"))
-    return latest.select(*[F.col(f"r.{f}").alias(f) for f in fields])
+def compact(store: TableStore, groups: T.StructType) -> None:
+    """Write the current groups as the next version, named after the last micro-batch in it."""
+    last = store.read(UPDATES, groups).agg(F.max(RUN_COLUMN)).first()[0]
+    base = store.current_version(GROUPS)
+    if last is not None and (base is None or last > base):
+        store.write_snapshot(GROUPS, current_groups(store, groups), last)
 
 
 def stream_daily_balance(book: LoanBook, landing: str, root: str, max_files: int = 1) -> DataFrame:
     """Run the daily-balance stream over ledger files in ``landing``; returns the aggregate."""
-    run_aggregate_stream(book.spark, landing, S.LEDGER_ENTRIES, book.loans, DAILY_BALANCE,
-                         daily_balance_terms, f"{root}/store", f"{root}/checkpoint", max_files)
-    return current_aggregate(book.spark, f"{root}/store", DAILY_BALANCE)
+    store = run_aggregate_stream(book.spark, landing, S.LEDGER_ENTRIES, ledger_sums, LEDGER_GROUPS,
+                                 root, max_files)
+    terms = with_customers(current_groups(store, LEDGER_GROUPS), book.loans)
+    return fold(empty_frame(book.spark, DAILY_BALANCE.schema), terms, DAILY_BALANCE)
 
 
 def stream_penalty_analysis(book: LoanBook, landing: str, root: str,
                             max_files: int = 1) -> DataFrame:
     """Run the fee-analysis stream over fee files in ``landing``; returns the aggregate."""
-    run_aggregate_stream(book.spark, landing, S.PENALTIES, book.loans, PENALTY_ANALYSIS,
-                         penalty_analysis_terms, f"{root}/store", f"{root}/checkpoint", max_files)
-    return current_aggregate(book.spark, f"{root}/store", PENALTY_ANALYSIS)
+    store = run_aggregate_stream(book.spark, landing, S.PENALTIES, fee_sums, FEE_GROUPS, root, max_files)
+    terms = with_loan_types(current_groups(store, FEE_GROUPS), book.loans)
+    return fold(empty_frame(book.spark, PENALTY_ANALYSIS.schema), terms, PENALTY_ANALYSIS)

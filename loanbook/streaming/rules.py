@@ -7,7 +7,8 @@ by ``foreachBatch``:
 * repayments: flag partial payments, mark loans overdue against the loan
   snapshot left by the *previous* batches, append the flagged batch, the
   status-history rows and this batch's snapshot changes (the loans whose
-  status it changed; the snapshot is the base table plus these changes);
+  status it changed; the snapshot is the base table plus these changes).
+  Only the instalments of the batch's late loans are aggregated;
 * fees: raise alerts for fees above a tenth of principal and append the
   batch and the alerts.
 
@@ -57,15 +58,20 @@ def loans_as_of_batch(store: TableStore, loans: DataFrame, batch_id: int | None
 
 def repayment_batch_handler(book: LoanBook, store: TableStore, as_of, match: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         flagged = rules.flag_partial_repayments(batch, book.schedule)
-        candidates = rules.overdue_candidates(batch, book.schedule, match=match)
+        late = batch.filter(F.col("is_late")).select("loan_id").distinct()
+        due = book.schedule.join(late, "loan_id", "left_semi")
+        candidates = rules.overdue_candidates(batch, due, match=match)
         current = loans_as_of_batch(store, book.loans, batch_id) \
             .join(candidates, "loan_id", "left_semi")
-        marked = rules.mark_overdue(current, candidates).filter(F.col("_changed"))
+        marked = rules.mark_overdue(current, candidates).filter(F.col("_changed")).persist()
         history = rules.overdue_history(marked, as_of)
         store.append(REPAYMENTS, flagged, _tag(batch_id))
         append_numbered(store, HISTORY, history, "history_id", ["loan_id"], _tag(batch_id))
         store.append(LOAN_CHANGES, marked.select(*S.LOAN_ACCOUNTS.fieldNames()), _tag(batch_id))
+        marked.unpersist()
+        batch.unpersist()
     return handle
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from loanbook.operators.sql import reference_sql
 from loanbook.plans import refresh as R
 from loanbook.plans import tables as P
 from loanbook.sources import schemas as S
-from loanbook.sources.book import LoanBook
+from loanbook.sources.book import LoanBook, conform, read_table
 from tests.sqlcheck import assert_same, duck, rows_of
 
 JOBS = {
@@ -118,3 +119,26 @@ def test_reports_on_clustered_layout_equal_raw_and_prune(spark, odd_dir):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "PartitionFilters: [isnotnull(type_code" in plan and "transaction_year" in plan, plan
+
+
+def test_clustered_files_are_sorted(spark, odd_dir, tmp_path):
+    book = LoanBook.read(spark, odd_dir)
+    P.write_clustered_tables(book, str(tmp_path), partitions=3)
+    for table, (_, _, order) in P.clustered_frames(book).items():
+        files = list((tmp_path / table).rglob("*.parquet"))
+        assert files
+        for file in files:
+            rows = pq.ParquetFile(file).read(columns=order).to_pylist()
+            keys = [[(r[c] is not None, r[c] or 0) for c in order] for r in rows]
+            assert keys == sorted(keys), f"{table}: {file.name}"
+
+
+def test_columns_that_a_file_lacks_read_as_their_defaults(spark, sf_small, tmp_path):
+    raw = spark.read.parquet(f"{sf_small}/loan_accounts.parquet").limit(3)
+    raw.drop("status").write.parquet(f"{tmp_path}/loan_accounts.parquet")
+    raw.withColumn("status", F.lit(None).cast("string")).write.mode("append").parquet(
+        f"{tmp_path}/loan_accounts.parquet")
+    loans = read_table(spark, str(tmp_path), "loan_accounts")
+    assert sorted(str(r.status) for r in loans.collect()) == ["None"] * 3 + ["active"] * 3
+    assert loans.filter("status = 'active'").count() == 3
+    assert conform(raw.drop("status"), "loan_accounts").filter("status = 'active'").count() == 3
