@@ -15,10 +15,29 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.codes import code_is
+from loanbook.functions.codes import code_in, code_is, is_open
 from loanbook.sources.book import LoanBook
 
 
+def open_loans(book: LoanBook) -> DataFrame:
+    """Loans whose status is not 'closed'; NULL is not open.
+
+    The clustered layout keeps closed loans in a folder of their own
+    (``status_code``), which is skipped. Its folder for NULL also holds empty
+    statuses, so that one is read.
+    """
+    loans = book.loans.filter(is_open("status"))
+    if "status_code" in loans.columns:
+        loans = loans.filter(F.col("status_code").isNull() | (F.col("status_code") != "closed"))
+    return loans
+
+
+def loans_in_status(book: LoanBook, *statuses: str) -> DataFrame:
+    """Loans in one of ``statuses``; on the clustered layout only their folders are read."""
+    loans = book.loans.filter(code_in("status", statuses))
+    return loans.filter(F.col("status_code").isin(*statuses)) if "status_code" in loans.columns else loans
+
+
 def ledger_of_type(book: LoanBook, kind: str) -> DataFrame:
     """Ledger rows whose ``transaction_type`` is ``kind`` (case and trailing spaces ignored).
 
@@ -31,14 +50,17 @@ def ledger_of_type(book: LoanBook, kind: str) -> DataFrame:
     return book.ledger.filter(code_is("transaction_type", kind))
 
 
-def ledger_dated(rows: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
-    """Ledger rows dated in ``[first, end)``; on the clustered layout the year
-    folders outside the range are pruned as well."""
-    rows = rows.filter((F.col("transaction_date") >= F.lit(first))
-                       & (F.col("transaction_date") < F.lit(end)))
-    if "transaction_year" in rows.columns:
-        last = end - dt.timedelta(days=1)
-        rows = rows.filter(F.col("transaction_year").between(first.year, last.year))
+def ledger_dated(rows: DataFrame, first: dt.date, end: dt.date | None = None) -> DataFrame:
+    """Ledger rows dated from ``first`` and before ``end``, if given; on the
+    clustered layout the year folders outside the range are pruned as well."""
+    by_year = "transaction_year" in rows.columns
+    rows = rows.filter(F.col("transaction_date") >= F.lit(first))
+    if by_year:
+        rows = rows.filter(F.col("transaction_year") >= first.year)
+    if end is not None:
+        rows = rows.filter(F.col("transaction_date") < F.lit(end))
+        if by_year:
+            rows = rows.filter(F.col("transaction_year") <= (end - dt.timedelta(days=1)).year)
     return rows
 
 

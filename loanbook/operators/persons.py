@@ -13,13 +13,14 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from loanbook.functions.codes import code, open_flag
 from loanbook.operators.components import connected_components
 from loanbook.sources.book import LoanBook
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def plain_name(names: pd.Series) -> pd.Series:
     """Names in composed Unicode form and lower case, words parted by one space; blank ones NULL.
 

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.codes import code, code_in, code_is, is_open
+from loanbook.functions.codes import code, code_in, code_is
 from loanbook.functions.dates import AS_OF, add_months, age, as_timestamp
 from loanbook.functions.numeric import int_mean, pct, trunc_ratio
 from loanbook.operators import facts
@@ -29,10 +29,6 @@ from loanbook.sources.book import LoanBook
 MONEY38 = "decimal(38,2)"
 
 
-def _open_loans(book: LoanBook) -> DataFrame:
-    return book.loans.filter(is_open("status"))
-
-
 def top_named(per_customer: DataFrame, book: LoanBook, order: list, n: int,
               columns: list[str]) -> DataFrame:
     """The first ``n`` known borrowers of ``per_customer`` along ``order``, with names.
@@ -52,7 +48,7 @@ def top_named(per_customer: DataFrame, book: LoanBook, order: list, n: int,
 
 def active_borrowers(book: LoanBook) -> DataFrame:
     """Distinct customers holding at least one open loan."""
-    return _open_loans(book).agg(
+    return facts.open_loans(book).agg(
         F.count_distinct("customer_id").cast("long").alias("active_borrowers"))
 
 
@@ -65,7 +61,7 @@ def active_borrowers_approx(book: LoanBook, lg_config_k: int = 16) -> DataFrame:
     customer id is shuffled. The relative standard error is about
     ``1.04 / sqrt(2**lg_config_k)``, 0.4% at the default.
     """
-    return _open_loans(book).agg(
+    return facts.open_loans(book).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double")
         .alias("active_borrowers_estimate"))
 
@@ -75,7 +71,7 @@ def avg_borrower_age(book: LoanBook, as_of: dt.datetime = AS_OF,
     """Mean borrower age per loan type over open loans, weighted per loan,
     truncated toward zero; NULL ``dob`` is skipped."""
     as_of = as_timestamp(as_of)
-    per_customer = _open_loans(book).filter(code_in("loan_type", loan_types)) \
+    per_customer = facts.open_loans(book).filter(code_in("loan_type", loan_types)) \
         .groupBy("customer_id", code("loan_type").alias("loan_type")) \
         .agg(F.count(F.lit(1)).alias("loans"))
     aged = per_customer.join(book.borrowers.select("customer_id", "dob"), "customer_id") \
@@ -88,7 +84,7 @@ def avg_borrower_age(book: LoanBook, as_of: dt.datetime = AS_OF,
 
 def top_borrower_by_loan_count(book: LoanBook, n: int = 1) -> DataFrame:
     """The borrower with the most open loans (then the larger principal)."""
-    per_customer = _open_loans(book).groupBy("customer_id").agg(
+    per_customer = facts.open_loans(book).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("loan_count"),
         F.sum("loan_amount").cast(MONEY38).alias("total_outstanding"))
     return top_named(per_customer, book,
@@ -98,19 +94,19 @@ def top_borrower_by_loan_count(book: LoanBook, n: int = 1) -> DataFrame:
 
 def total_outstanding(book: LoanBook) -> DataFrame:
     """Summed original principal of open loans."""
-    return _open_loans(book).agg(
+    return facts.open_loans(book).agg(
         F.sum("loan_amount").cast(MONEY38).alias("total_outstanding_principal"))
 
 
 def outstanding_by_type(book: LoanBook) -> DataFrame:
     """:func:`total_outstanding` per normalised loan type (NULL its own row)."""
-    return _open_loans(book).groupBy(code("loan_type").alias("loan_type")).agg(
+    return facts.open_loans(book).groupBy(code("loan_type").alias("loan_type")).agg(
         F.sum("loan_amount").cast(MONEY38).alias("total_outstanding_principal"))
 
 
 def top_customers_by_outstanding(book: LoanBook, n: int = 10) -> DataFrame:
     """The ``n`` borrowers with the largest open principal."""
-    per_customer = _open_loans(book).groupBy("customer_id").agg(
+    per_customer = facts.open_loans(book).groupBy("customer_id").agg(
         F.sum("loan_amount").cast(MONEY38).alias("total_outstanding_principal"))
     return top_named(per_customer, book,
                      [F.desc("total_outstanding_principal"), F.asc("customer_id")], n,
@@ -202,13 +198,13 @@ def avg_days_late(book: LoanBook, match: str = ALL_DUE) -> DataFrame:
 def penalties_trailing(book: LoanBook, as_of: dt.datetime = AS_OF, months: int = 12) -> DataFrame:
     """Ledger fees dated on or after ``as_of``'s date minus ``months``; no upper bound."""
     start = add_months(as_timestamp(as_of).date(), -months)
-    return facts.ledger_of_type(book, "penalty").filter(F.col("transaction_date") >= F.lit(start)) \
+    return facts.ledger_dated(facts.ledger_of_type(book, "penalty"), start) \
         .agg(F.sum("amount").cast(MONEY38).alias(f"total_penalty_last_{months}_months"))
 
 
 def prepaid_pct_repaid(book: LoanBook) -> DataFrame:
     """Mean over prepaid loans with repayments of repaid amount as percent of principal."""
-    prepaid = book.loans.filter(code_is("status", "prepaid")).select("loan_id", "loan_amount")
+    prepaid = facts.loans_in_status(book, "prepaid").select("loan_id", "loan_amount")
     per_loan = facts.paid_by_loan(book).join(prepaid, "loan_id") \
         .select(F.try_divide(F.col("total_paid").cast("double") * 100,
                              F.col("loan_amount").cast("double")).alias("pct"))
@@ -224,8 +220,7 @@ def overdue_ratio(book: LoanBook, as_of: dt.datetime = AS_OF, days: int = 30) ->
     status = code("status")
     overdue = F.sum(F.when((status == "overdue") & (F.col("due_date") < F.lit(cutoff)),
                            F.col("loan_amount")))
-    total = F.sum(F.when(status.isin("active", "overdue"), F.col("loan_amount")))
-    return book.loans.agg(overdue.alias("o"), total.alias("t")).select(
+    return facts.loans_in_status(book, "active", "overdue").agg(overdue.alias("o"), F.sum("loan_amount").alias("t")).select(
         F.when(F.col("t") != 0, (F.col("o") * 100).cast("double") / F.col("t").cast("double"))
         .alias(f"pct_overdue_{days}d"))
 

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.functions.dates import AS_OF, as_timestamp
-from loanbook.operators import rules, servicing
+from loanbook.functions.dates import AS_OF, as_of_lit
+from loanbook.operators import rules, servicing, statements
 from loanbook.operators.lateness import ALL_DUE, LINKED
 from loanbook.session import run_folder
 from loanbook.sources import schemas as S
@@ -34,6 +34,8 @@ FEES = "penalties"
 REPAYMENTS = "repayments"
 STATEMENTS = "loan_monthly_summary"
 LOANS = "loan_accounts"
+SCHEDULE = "loan_schedule"
+STATUS_REPORTS = "status_reports"
 NEW_LOANS = "new_loan_accounts"
 REJECTED = "rejected_status_updates"
 
@@ -104,7 +106,7 @@ def close_paid_loans_run(book: LoanBook, store: TableStore, run_id: str,
     history = servicing.closing_history(outcomes, as_of)
     append_numbered(store, HISTORY, history, "history_id", ["loan_id"], run_id)
     next_loans = store.write_snapshot(LOANS, servicing.apply_outcomes(book.loans, outcomes),
-                                      f"{run_id}-closed")
+                                      run_id)
     return outcomes, book.replace(loans=next_loans)
 
 
@@ -130,9 +132,12 @@ def monthly_summary_run(book: LoanBook, store: TableStore, run_id: str,
                         as_of: dt.datetime = AS_OF) -> DataFrame:
     """Append one statement row per loan for ``month`` with new ids and
     ``created_at``. Returns the appended statements (without ids)."""
-    rows = servicing.monthly_statement(book, month).withColumn(
-        "created_at", F.lit(as_timestamp(as_of).isoformat(sep=" ")).cast("timestamp_ntz"))
-    written = append_numbered(store, STATEMENTS, rows, "summary_id", ["loan_id"], run_id)
+    return _append_statements(store, servicing.monthly_statement(book, month), run_id, as_of)
+
+
+def _append_statements(store: TableStore, rows: DataFrame, run_id: str, as_of: dt.datetime) -> DataFrame:
+    dated = rows.withColumn("created_at", as_of_lit(as_of))
+    written = append_numbered(store, STATEMENTS, dated, "summary_id", ["loan_id", "report_month"], run_id)
     return written.drop("summary_id", "created_at")
 
 
@@ -179,6 +184,75 @@ def current_book(book: LoanBook, store: TableStore) -> LoanBook:
     return book if loans is None else book.replace(loans=loans)
 
 
+def start_book(book: LoanBook, store: TableStore) -> None:
+    """Store the loans, instalments, repayments and fees of ``book`` as the start of a stored book."""
+    store.write_snapshot(LOANS, book.loans, "start")
+    store.write_snapshot(SCHEDULE, book.schedule, "start")
+    store.append(REPAYMENTS, book.all_repayments(), "start")
+    store.append(FEES, book.penalties, "start")
+
+
+def stored_book(store: TableStore, run_id: str | None = None) -> LoanBook:
+    """The stored book as the jobs so far left it.
+
+    With ``run_id`` it is the book that this run works on, without the run's
+    own rows, so that the last job can run again with the same outcome.
+    """
+    def appended(name: str, schema: T.StructType) -> DataFrame:
+        rows = store.read(name, schema)
+        return (rows if run_id is None else rows.where(F.col(RUN_COLUMN) != run_id)).drop(RUN_COLUMN)
+
+    return LoanBook.from_frames(
+        store.spark, loans=store.current(LOANS, S.LOAN_ACCOUNTS, run_id), schedule=store.current(SCHEDULE, S.LOAN_SCHEDULE),
+        repayments=appended(REPAYMENTS, S.REPAYMENTS), penalties=appended(FEES, S.PENALTIES))
+
+
+def servicing_cycle(book: LoanBook, batch: DataFrame, store: TableStore, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Run the servicing jobs in order on one stored book and report it after each.
+
+    The jobs merge the status updates, post ``batch`` of repayments, close paid
+    loans and charge prepayment fees. Each opens the book that the one before
+    stored. One row per stage (0 is the start) and status.
+    """
+    stages = [
+        ("status-updates", lambda now, run: apply_status_updates_run(
+            now.replace(status_updates=book.status_updates), store, run, as_of)),
+        ("repayments", lambda now, run: post_repayment_batch(now, batch, store, run, as_of)),
+        ("close-paid", lambda now, run: close_paid_loans_run(now, store, run, as_of)),
+        ("prepayment-fees", lambda now, run: prepayment_fee_run(now, store, run, as_of)),
+    ]
+    def report(stage: int, run_id: str) -> None:
+        # Stored at once: in one plan, Spark would take the later reads of a growing folder for the first.
+        summary = servicing.status_summary(stored_book(store))
+        store.append(STATUS_REPORTS, summary.select(F.lit(stage).alias("stage"), "*"), run_id)
+
+    start_book(book, store)
+    report(0, "start")
+    for stage, (run_id, job) in enumerate(stages, 1):
+        job(stored_book(store, run_id), run_id)
+        report(stage, run_id)
+    return store.read(STATUS_REPORTS).drop(RUN_COLUMN)
+
+
+def issue_statements(pairs: DataFrame, store: TableStore, as_of: dt.datetime = AS_OF) -> None:
+    """Append the statements of ``pairs`` in the form in which each month end issued them."""
+    _append_statements(store, pairs.select("loan_id", "report_month", "issued.*"), "issued", as_of)
+
+
+def restate_statements(pairs: DataFrame, store: TableStore, run_id: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Append a corrected statement for each one that later rows changed; issued ones stay.
+
+    ``pairs`` comes from :func:`loanbook.operators.statements.issued_and_restated`.
+    Returns the old and new balances of the corrected statements.
+    """
+    changed = store.append("restated_statements", pairs.where("differs").drop("differs"), run_id)
+    _append_statements(store, changed.drop("issued"), run_id, as_of)
+    return changed.select("loan_id", "report_month", *[
+        F.col(source).cast("decimal(38,2)").alias(name) for name, source in (
+            ("issued_opening", "issued.opening_balance"), ("restated_opening", "opening_balance"),
+            ("issued_closing", "issued.closing_balance"), ("restated_closing", "closing_balance"))])
+
+
 # --- runnable over extracts ------------------------------------------------------
 
 def _store(spark: SparkSession, job: str) -> TableStore:
@@ -248,3 +322,17 @@ def apply_status_updates_job(spark: SparkSession, path: str) -> DataFrame:
     book = LoanBook.read(spark, path)
     return apply_status_updates_run(book, _store(spark, "apply_status_updates"), "2025-09-15")
 
+
+def servicing_cycle_job(spark: SparkSession, path: str) -> DataFrame:
+    """All servicing jobs on one stored book that starts with the archived repayments."""
+    book = LoanBook.read(spark, path)
+    start = book.replace(repayments=book.repayments.limit(0))
+    return servicing_cycle(start, book.repayments, _store(spark, "servicing_cycle"))
+
+
+def restate_monthly_statements_job(spark: SparkSession, path: str) -> DataFrame:
+    """Correct the statements of January 2024 to August 2025."""
+    store = _store(spark, "restate_statements")
+    pairs = store.append("statement_pairs", statements.issued_and_restated(LoanBook.read(spark, path)), "2025-08")
+    issue_statements(pairs, store)
+    return restate_statements(pairs, store, "restated")

@@ -16,7 +16,8 @@ from loanbook.functions.dates import AS_OF, as_of_lit, as_timestamp
 from loanbook.sources import schemas as S
 
 
-def _defaults(as_of: dt.datetime) -> dict[str, dict[str, Column]]:
+def declared_defaults(as_of: dt.datetime = AS_OF) -> dict[str, dict[str, Column]]:
+    """Table name to the default of each column that has one."""
     as_of = as_timestamp(as_of)
     now, today = as_of_lit(as_of), F.lit(as_of.date())
     fixed = {table: {c: F.expr(value) for c, value in columns.items()} for table, columns in S.ABSENT.items()}
@@ -34,7 +35,7 @@ def with_defaults(batch: DataFrame, table: str, as_of: dt.datetime = AS_OF) -> D
     are kept after the declared ones.
     """
     schema = S.RAW_TABLES[table]
-    defaults = _defaults(as_of).get(table, {})
+    defaults = declared_defaults(as_of).get(table, {})
     present = set(batch.columns)
     declared = [
         (F.col(f.name) if f.name in present else defaults.get(f.name, F.lit(None)))

@@ -66,23 +66,32 @@ class TableStore:
     def write_snapshot(self, name: str, df: DataFrame, version: str) -> DataFrame:
         """Write version ``version`` of table ``name`` to its own folder and read it back.
 
-        It is then listed as the current version; :meth:`current` reads it.
+        A new version is then listed as the current one, which :meth:`current`
+        reads; a version written again keeps its place in the list.
         """
         target = f"{self.path(name)}/version={version}"
         df.write.mode("overwrite").parquet(target)
         listed = f"{name}_versions"
-        turn = self.read(listed, VERSIONS).agg(F.coalesce(F.max("turn"), F.lit(0))).first()[0] + 1
+        own = F.max(F.when(F.col("version") == version, F.col("turn")))
+        turn = self.read(listed, VERSIONS).agg(F.coalesce(own, F.max("turn") + 1, F.lit(1))).first()[0]
         self.append(listed, literal_rows(self.spark, [(turn, version)], VERSIONS), version)
         return self.spark.read.schema(df.schema).parquet(target)
 
-    def current_version(self, name: str) -> str | None:
-        """The version of table ``name`` that was written last, or None if there is none."""
-        last = self.read(f"{name}_versions", VERSIONS).orderBy(F.desc("turn")).first()
+    def current_version(self, name: str, before: str | None = None) -> str | None:
+        """The last version of table ``name``, or the one that came before version ``before``.
+
+        None if there is none.
+        """
+        versions = self.read(f"{name}_versions", VERSIONS)
+        if before is not None:
+            turn = versions.where(F.col("version") == before).agg(F.max("turn")).first()[0]
+            versions = versions if turn is None else versions.where(F.col("turn") < turn)
+        last = versions.orderBy(F.desc("turn")).first()
         return None if last is None else last["version"]
 
-    def current(self, name: str, schema: T.StructType) -> DataFrame | None:
-        """The snapshot of table ``name`` that was written last, or None if there is none."""
-        last = self.current_version(name)
+    def current(self, name: str, schema: T.StructType, before: str | None = None) -> DataFrame | None:
+        """The snapshot that :meth:`current_version` names, or None if there is none."""
+        last = self.current_version(name, before)
         return None if last is None else self.spark.read.schema(schema).parquet(
             f"{self.path(name)}/version={last}")
 
