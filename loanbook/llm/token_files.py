@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 import zstandard
@@ -37,7 +38,6 @@ END_OF_TEXT = 0
 #: Words, and pieces of text, whose ids a worker remembers, at about 200 bytes each.
 WORDS, PIECES = 700_000, 700_000
 
-_LOOSE_SPACE = re.compile(r" (?!\S)|(?<!\S) ")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -132,24 +132,54 @@ class PieceEncoder:
         model = Tokenizer.from_file(tokenizer_file).model
         characters, words = byte_characters(), regex.compile(PATTERN).findall
 
+        def shown_ids(shown: str) -> bytes:
+            ids = [token.id for token in model.tokenize(shown)]
+            return struct.pack(f"<{len(ids)}I", *ids)
+
         def word_ids(word: str) -> bytes:
-            shown = word.encode().decode("latin-1").translate(characters)
-            return np.array([token.id for token in model.tokenize(shown)], "<u4").tobytes()
+            return shown_ids(word.encode().decode("latin-1").translate(characters))
 
-        self.words = _Remembering(word_ids)
-        self.known = _Remembering(lambda piece: b"".join(map(self.words.__getitem__, words(piece))))
+        def piece_ids(piece: str) -> bytes:
+            return b"".join(map(self.words.__getitem__, words(piece)))
+
+        def following_ids(piece: str) -> bytes | None:
+            if piece.isascii() and piece.isalpha():  # one word, whose letters stand for themselves
+                return shown_ids(characters[0x20] + piece)
+            loose = not piece or piece[0].isspace() or piece[-1].isspace()
+            return None if loose else piece_ids(" " + piece)
 
-    @staticmethod
-    def pieces(text: str) -> list[str]:
-        parts = _BETWEEN_WORDS.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
-        return parts[:1] + [" " + part for part in parts[1:]]
+        self.words = _Remembering(word_ids)
+        self.pieces = _Remembering(piece_ids)
+        #: By the piece without the single space before it; None where the pattern may not cut there.
+        self.following = _Remembering(following_ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        for kept, most in ((self.words, WORDS), (self.known, PIECES)):
+        first, *others = _BETWEEN_WORDS.split(text)
+        return self.pieces[first] + b"".join([self.pieces[" " + piece] for piece in others])
+
+    def encode_batch(self, texts: pa.StringArray) -> list[bytes]:
+        """The ids of each of ``texts``, none of which is null, as :meth:`encode` returns them.
+
+        Each distinct piece of the batch is looked up once, and Arrow lays the
+        ids of all pieces out in order. Texts with a space next to other white
+        space are encoded by themselves.
+        """
+        for kept, most in ((self.words, WORDS), (self.pieces, PIECES), (self.following, PIECES)):
             if len(kept) > most:
                 kept.clear()
-        return b"".join(map(self.known.__getitem__, self.pieces(text)))
+        parts = pc.split_pattern(texts, " ")
+        coded = parts.flatten().dictionary_encode()
+        shown = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        spots, starts = coded.indices.to_numpy(), parts.offsets.to_numpy()
+        placed = pa.array([self.following[piece] for piece in shown], pa.large_binary()).take(coded.indices)
+        loose = np.concatenate([[0], np.cumsum(placed.is_null().to_numpy(zero_copy_only=False))])
+        _, ends, ids = placed.buffers()
+        ends, ids = np.frombuffer(ends, np.int64), memoryview(ids or b"")
+        return [
+            self.encode(texts[row].as_py()) if loose[begin] < loose[end]
+            else self.pieces[shown[spots[begin]]] + ids[ends[begin + 1]:ends[end]]
+            for row, (begin, end) in enumerate(zip(starts[:-1], starts[1:]))]
 
 
 @lru_cache(maxsize=2)
@@ -165,7 +195,7 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_OF_TEXT,
-                      batch_rows: int = 256) -> DataFrame:
+                      batch_rows: int = 512) -> DataFrame:
     """Encode all texts of ``docs`` (``doc_id``, ``text``) into files in ascending ``doc_id`` order.
 
     Returns the list of files, in order: ``file_no``, ``path``, ``documents``
@@ -178,7 +208,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     def write(batches):
         place, path = open_folder(folder)
-        writer, encode = None, _encoder(tokenizer_file).encode
+        writer, encoder = None, _encoder(tokenizer_file)
         for whole in batches:
             for at in range(0, whole.num_rows, batch_rows):
                 batch = whole.slice(at, batch_rows)
@@ -188,8 +218,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                     name = f"{path.rstrip('/')}/tokens-{number:06d}-{uuid.uuid4().hex[:8]}.zst"
                     out = place.open_output_stream(name, compression=None)
                     writer, end = TokenWriter(out), struct.pack("<I", end_id)
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                    ids = encode(text or "")
+                texts = batch.column("text").cast(pa.string()).fill_null("")
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_batch(texts)):
                     writer.add(doc_id, ids + end)
                     n_ids += len(ids) // 4 + 1
         if writer is not None:
