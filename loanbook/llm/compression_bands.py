@@ -16,17 +16,18 @@ from pyspark.sql import DataFrame
 from loanbook.llm.words import IS_WORD, split_words, text_slices
 
 #: Up to so many bytes: the least and the greatest ratio of raw to packed size.
+#: Base64 packs at 1.25 to 1.33, and a chunk that is half prose and half base64 at about 1.5.
 BANDS = (
     (256, 0.0, 2.2),
     (1024, 1.1, 2.2),
-    (4096, 1.3, 2.35),
-    (16384, 1.45, 2.6),
-    (65536, 1.5, 2.75),
-    (float("inf"), 1.5, 3.2),
+    (4096, 1.55, 2.35),
+    (16384, 1.6, 2.6),
+    (65536, 1.6, 2.75),
+    (float("inf"), 1.6, 3.2),
 )
 CHUNK_BYTES = 4096
 #: A text fails on its chunks when more than this share of them is out of band.
-BAD_CHUNKS = 0.5
+BAD_CHUNKS = 0.2
 LEVEL = 3
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50

@@ -186,6 +186,19 @@ def test_compression(docs, empty):
     assert compression_bands.compression_bands(empty).count() == 0
 
 
+def test_prose_does_not_hide_encoded_data(spark):
+    """The base64 lines are random bytes, made up for the test."""
+    draw = random.Random(9)
+    prose = " ".join("".join(draw.choices("abcdefghijkl", k=draw.randint(1, 8))) for _ in range(4000)).encode()
+    lines = base64.encodebytes(random.Random(1).randbytes(15000))
+    texts = [prose[:15000], lines[:4000], prose[:12000] + lines[:18000], prose[:15000] + lines[:15000],
+             lines[:15000] + prose[:15000], prose[:7500] + lines[:15000] + prose[7500:15000]]
+    table = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = by_id(compression_bands.compression_bands(table))
+    assert not any(r["base_failed"] for r in found.values())
+    assert [found[i]["kept"] for i in range(len(texts))] == [True] + [False] * 5
+
+
 def test_neighbours(spark):
     draw = np.random.default_rng(3)
     rows = [(i, v.tolist()) for i, v in enumerate(draw.standard_normal((700, 16)))]
