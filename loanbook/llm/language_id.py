@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -47,6 +47,19 @@ class LanguageModel:
         norms = np.sqrt(np.maximum(held.sum(axis=1, keepdims=True), 1.0))
         return (held @ self.weights) / norms
 
+    def best(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The language of each text and its share, or ``und`` and 0."""
+        names = np.array([*self.languages, UNDETERMINED], dtype=object)
+        texts = [t or "" for t in texts]
+        lettered = np.array([_LETTER.search(t) is not None for t in texts], dtype=bool)
+        best = np.full(len(texts), len(names) - 1)
+        score = np.zeros(len(texts))
+        if self.languages and lettered.any():
+            odds = np.exp(STEEPNESS * np.clip(self.scores(texts)[lettered], -2, 2).astype(float))
+            best[lettered] = odds.argmax(axis=1)
+            score[lettered] = odds.max(axis=1) / odds.sum(axis=1)
+        return names[best], score
+
 
 def presence(texts: list[str], columns: int = COLUMNS) -> np.ndarray:
     """One row a text: 1 in the column of each n-gram that the lower-cased text holds."""
@@ -117,21 +130,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel, batch_rows: int =
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):
-        model = shared.value
-        names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for whole in batches:
             for at in range(0, whole.num_rows, batch_rows):
                 batch = whole.slice(at, batch_rows)
-                texts = [t or "" for t in batch.column("text").to_pylist()]
-                lettered = np.array([_LETTER.search(t) is not None for t in texts])
-                best = np.full(len(texts), len(names) - 1)
-                score = np.zeros(len(texts))
-                if model.languages and lettered.any():
-                    odds = np.exp(STEEPNESS * np.clip(model.scores(texts)[lettered], -2, 2).astype(float))
-                    best[lettered] = odds.argmax(axis=1)
-                    score[lettered] = odds.max(axis=1) / odds.sum(axis=1)
+                names, score = shared.value.best(batch.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").cast(pa.int64()), pa.array(names[best], pa.string()), pa.array(score)],
+                    [batch.column("doc_id").cast(pa.int64()), pa.array(names, pa.string()), pa.array(score)],
                     names=["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(predict, SCHEMA)
+
+
+def predicted_language(docs: DataFrame, text: Column, model: LanguageModel, batch_rows: int = 64) -> Column:
+    """The ``lang_pred`` of ``text`` as a column of ``docs``, so that each row keeps its own."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("string")
+    def predict(texts: pa.Array) -> pa.Array:
+        return pa.array([name for at in range(0, len(texts), batch_rows)
+                         for name in shared.value.best(texts.slice(at, batch_rows).to_pylist())[0]], pa.string())
+
+    return predict(text)
