@@ -14,7 +14,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.words import mix, split_words, text_slices
@@ -192,25 +192,21 @@ def _fetch(batches):
                                          names=["node", "shingles"])
 
 
-def link_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, depth: int = DEPTH,
-                   bucket_rows: int = BUCKET_ROWS, block_rows: int = BLOCK_ROWS, seed: int = 11) -> DataFrame:
-    """Link every two similar texts of ``docs`` (``doc_id``, ``text``).
+def _document() -> Column:
+    """What tells documents apart, in their order: by id, those without one last, then by a hash of the text."""
+    return F.struct(F.col("doc_id").isNull().alias("unnumbered"), F.col("doc_id").cast("long").alias("doc_id"), "version")
 
-    Returns one row for each row: ``doc_id``, ``class_id`` (the smallest
-    ``doc_id`` that is linked to it directly or through others) and ``n_links``,
-    the number of other rows that are similar to it. Copies, texts with the same words in
-    the same order, count as linked, and are represented by one of them
-    throughout. Texts that are null or have no word are linked to nothing.
-    Other columns are ignored.
-    """
+
+def _link(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, depth: int = DEPTH,
+          bucket_rows: int = BUCKET_ROWS, block_rows: int = BLOCK_ROWS, seed: int = 11) -> DataFrame:
+    """For each row ``doc_id``, ``first`` (the first document of its class) and ``n_links``."""
     checkpoint_root(docs.sparkSession)
     runs = runs_needed(similarity, recall, depth)
     seeds = np.random.default_rng(seed).integers(1, 2**62, runs * depth).astype(np.uint64) * np.uint64(2) + np.uint64(1)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
     signed = texts.mapInArrow(_sign(seeds), "doc_id long, version long, node binary, samples array<long>").checkpoint()
     nodes = signed.groupBy("node").agg(
-        F.min(F.struct("doc_id", "version")).alias("of"), F.count(F.lit(1)).alias("copies"),
-        F.min("doc_id").alias("least_id"), F.first("samples").alias("samples")).checkpoint()
+        F.min(_document()).alias("of"), F.count(F.lit(1)).alias("copies"), F.first("samples").alias("samples")).checkpoint()
 
     members = _buckets(nodes, runs, depth, bucket_rows)
     by_run = F.map_from_entries(F.collect_list(F.struct("run", "bucket")))
@@ -231,19 +227,39 @@ def link_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: floa
         _compare(similarity), "node binary, links long, towards binary").checkpoint()
 
     labels = connected_components(found.select(F.col("node").alias("a"), F.col("towards").alias("b")))
-    named = labels.join(nodes.select("node", "least_id"), "node")
-    classes = named.groupBy("label").agg(F.min("least_id").alias("class_id"))
+    named = labels.join(nodes.select("node", "of"), "node")
+    classes = named.groupBy("label").agg(F.min("of").alias("first"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = named.join(classes, "label").join(links, "node").select("node", "class_id", "links")
+    linked = named.join(classes, "label").join(links, "node").select("node", "first", "links")
     about = nodes.join(linked, "node", "left").select(
-        "node", F.coalesce("class_id", "least_id").alias("class_id"),
+        "node", F.coalesce("first", "of").alias("first"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     wordless = texts.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))).select(
-        "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    return signed.select("doc_id", "node").join(about, "node").select("doc_id", "class_id", "n_links").unionByName(wordless)
+        "doc_id", _document().alias("first"), F.lit(0).cast("long").alias("n_links"))
+    return signed.select("doc_id", "node").join(about, "node").select("doc_id", "first", "n_links").unionByName(wordless)
+
+
+def link_documents(docs: DataFrame, **settings) -> DataFrame:
+    """Link every two similar texts of ``docs`` (``doc_id``, ``text``).
+
+    Returns one row for each row: ``doc_id``, ``class_id`` (the smallest
+    ``doc_id`` that is linked to it directly or through others) and ``n_links``,
+    the number of other rows that are similar to it. Copies, texts with the same words in
+    the same order, count as linked, and are represented by one of them
+    throughout. Texts that are null or have no word are linked to nothing.
+    Other columns are ignored. ``settings`` are those of ``_link``.
+    """
+    return _link(docs, **settings).select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with all their columns, but of each class of linked documents only the one with the smallest id."""
-    kept = link_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """``docs`` with all their columns, but of each class of linked documents only the first.
+
+    That is the one with the smallest id; documents without an id come last. Rows with
+    equal ``doc_id`` and text are one document, of which one row stays.
+    """
+    key = ["unnumbered", "id", "version"]
+    kept = _link(docs).select("first.unnumbered", F.coalesce("first.doc_id", F.lit(0)).alias("id"), "first.version").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").isNull().alias("unnumbered"),
+                       F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("version"))
+    return rows.join(kept, key, "left_semi").groupBy(key).agg(F.first("row").alias("row")).select("row.*")

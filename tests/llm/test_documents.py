@@ -77,6 +77,15 @@ def test_links(docs, empty):
     assert jaccard_join.link_documents(empty).count() == 0
 
 
+def test_one_of_each_class_stays_whatever_the_ids(spark):
+    one, two, three, four = (" ".join(words(60, seed)) for seed in range(20, 24))
+    rows = [(None, one), (None, one), (None, one + " more"), (None, two), (5, two), (7, three), (7, three),
+            (7, three + " more"), (7, four), (8, four), (None, "alone")]
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    found = sorted((r["doc_id"] or 0, r["text"].removesuffix(" more")) for r in kept)
+    assert found == sorted([(0, one), (5, two), (7, three), (7, four), (0, "alone")])
+
+
 def test_repeated_passages(docs, empty):
     seen, expected = {}, []
     for doc, text in enumerate(odd_texts()):
