@@ -110,3 +110,24 @@ def text_slices(batches, column: str = "text", limit: int = 1 << 22):
             stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
             yield batch.slice(at, stop - at)
             at = stop
+
+
+def join_words(words: Words, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of each text's ``kept`` words, joined by one space, and the offset of each text in them."""
+    texts = len(words.first) - 1
+    text = np.repeat(np.arange(texts), np.diff(words.first))[kept]
+    starts, ends = words.starts[kept], words.ends[kept]
+    spaced = np.concatenate([text[1:] == text[:-1], np.zeros(min(1, len(text)), dtype=bool)])
+    data = words.data.copy()
+    data[ends[spaced]] = 0x20
+    edges = np.zeros(len(data) + 1, dtype=np.int8)
+    edges[starts] += 1
+    edges[ends + spaced] -= 1
+    sizes = np.concatenate([[0], np.cumsum(ends - starts + spaced)])
+    return data[np.cumsum(edges[:-1], dtype=np.int8) > 0], sizes[np.searchsorted(text, np.arange(texts + 1))]
+
+
+def text_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Texts from their bytes in a row and their offsets."""
+    return pa.LargeStringArray.from_buffers(
+        len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
