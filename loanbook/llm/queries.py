@@ -18,6 +18,7 @@ from loanbook.llm import (
     mixing,
     nearest,
     sharding,
+    simhash_trees,
     substring_dedup,
     token_files,
     url_filters,
@@ -96,3 +97,9 @@ def document_repeats(spark: SparkSession, path: str) -> DataFrame:
     cut = substring_dedup.cut_repeats(read(spark, path, "documents"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select("row.doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_groups(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's SimHash and the first document that a chain of near copies leads to."""
+    return simhash_trees.group_near_texts(read(spark, path, "documents")).select(
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
