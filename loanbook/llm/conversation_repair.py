@@ -226,7 +226,7 @@ def repair_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> Da
     bounds = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("block", "place", "costs"))).alias("parts")) \
         .select("parts").mapInArrow(_join_blocks, "block long, place long, enter long, leave long, ends boolean")
     found = judged.groupBy("block").cogroup(bounds.groupBy("block")).applyInArrow(
-        _repair, "place long, edits string, made array<struct<role: string, filled: boolean>>")
+        _repair, "place long, edits string, made array<struct<role: string, filled: boolean>>").checkpoint()
     turn = F.transform("made", lambda m: F.struct(
         F.coalesce(m.role, F.col("role")).alias("role"), F.when(m.filled, F.col("text")).otherwise("").alias("text")))
     return rows.join(judged.select("place", "fault", "misplaced").join(found, "place"), "place").select(
