@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.operators import matching
 from loanbook.operators import quality as Q
 from loanbook.sources.book import LoanBook
 
@@ -36,3 +37,8 @@ def reconcile_penalty_ledger(spark: SparkSession, path: str) -> DataFrame:
 def reconcile_repayment_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Loans whose repayments differ from their ledger repayment entries."""
     return Q.reconcile_repayment_ledger(LoanBook.read(spark, path))
+
+
+def match_ledger_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Payments and fees paired with their ledger entries, and what either side lacks."""
+    return matching.match_ledger_entries(LoanBook.read(spark, path))
