@@ -92,8 +92,11 @@ class TableStore:
     def current(self, name: str, schema: T.StructType, before: str | None = None) -> DataFrame | None:
         """The snapshot that :meth:`current_version` names, or None if there is none."""
         last = self.current_version(name, before)
-        return None if last is None else self.spark.read.schema(schema).parquet(
-            f"{self.path(name)}/version={last}")
+        return None if last is None else self.snapshot(name, last, schema)
+
+    def snapshot(self, name: str, version: str, schema: T.StructType) -> DataFrame:
+        """Version ``version`` of table ``name``."""
+        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/version={version}")
 
 
 def number_rows(df: DataFrame, order: list, start: int | DataFrame, id_col: str,
