@@ -18,31 +18,20 @@ of the groups; readers take that version and the updates after it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.plans.refresh import (DAILY_BALANCE, PENALTY_ANALYSIS, fee_sums, fold, ledger_sums,
-                                    with_customers, with_loan_types)
+from loanbook.plans.refresh import DAILY_BALANCE, PENALTY_ANALYSIS, AggregateSpec, aggregate_of
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
-from loanbook.sources.storage import RUN_COLUMN, TableStore, empty_frame
+from loanbook.sources.storage import RUN_COLUMN, TableStore
 
 UPDATES = "updates"
 GROUPS = "groups"
 
-_SUMS = [T.StructField("value", T.DecimalType(38, 2)), T.StructField("n", T.LongType())]
-LEDGER_GROUPS = T.StructType([T.StructField("loan_id", T.LongType()),
-                              T.StructField("balance_date", T.DateType()), *_SUMS])
-FEE_GROUPS = T.StructType([T.StructField("loan_id", T.LongType()),
-                           T.StructField("penalty_year", T.IntegerType()),
-                           T.StructField("penalty_month", T.IntegerType()), *_SUMS])
-
 
-def run_aggregate_stream(spark: SparkSession, landing: str, schema: T.StructType,
-                         sums_of: Callable[[DataFrame], DataFrame], groups: T.StructType, root: str,
+def run_aggregate_stream(spark: SparkSession, landing: str, schema: T.StructType, spec: AggregateSpec, root: str,
                          max_files: int = 1, timeout: float | None = None) -> TableStore:
     """Process every file now in ``landing`` (``availableNow``), stop and return the store.
 
@@ -51,7 +40,7 @@ def run_aggregate_stream(spark: SparkSession, landing: str, schema: T.StructType
     store = TableStore(spark, f"{root}/store")
     facts = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files) \
         .parquet(landing).withColumn("sign", F.lit(1))
-    sums = sums_of(facts).select(*[F.col(f.name).cast(f.dataType) for f in groups.fields])
+    sums = spec.sums_of(facts).select(*[F.col(f.name).cast(f.dataType) for f in spec.sums.fields])
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         store.append(UPDATES, batch, f"{batch_id:010d}")
@@ -62,7 +51,7 @@ def run_aggregate_stream(spark: SparkSession, landing: str, schema: T.StructType
     if query.exception() is not None:
         raise query.exception()
     if timeout is None or finished:
-        compact(store, groups)
+        compact(store, spec.sums)
     return store
 
 
@@ -87,15 +76,12 @@ def compact(store: TableStore, groups: T.StructType) -> None:
 
 def stream_daily_balance(book: LoanBook, landing: str, root: str, max_files: int = 1) -> DataFrame:
     """Run the daily-balance stream over ledger files in ``landing``; returns the aggregate."""
-    store = run_aggregate_stream(book.spark, landing, S.LEDGER_ENTRIES, ledger_sums, LEDGER_GROUPS,
-                                 root, max_files)
-    terms = with_customers(current_groups(store, LEDGER_GROUPS), book.loans)
-    return fold(empty_frame(book.spark, DAILY_BALANCE.schema), terms, DAILY_BALANCE)
+    store = run_aggregate_stream(book.spark, landing, S.LEDGER_ENTRIES, DAILY_BALANCE, root, max_files)
+    return aggregate_of(current_groups(store, DAILY_BALANCE.sums), book.loans, DAILY_BALANCE)
 
 
 def stream_penalty_analysis(book: LoanBook, landing: str, root: str,
                             max_files: int = 1) -> DataFrame:
     """Run the fee-analysis stream over fee files in ``landing``; returns the aggregate."""
-    store = run_aggregate_stream(book.spark, landing, S.PENALTIES, fee_sums, FEE_GROUPS, root, max_files)
-    terms = with_loan_types(current_groups(store, FEE_GROUPS), book.loans)
-    return fold(empty_frame(book.spark, PENALTY_ANALYSIS.schema), terms, PENALTY_ANALYSIS)
+    store = run_aggregate_stream(book.spark, landing, S.PENALTIES, PENALTY_ANALYSIS, root, max_files)
+    return aggregate_of(current_groups(store, PENALTY_ANALYSIS.sums), book.loans, PENALTY_ANALYSIS)

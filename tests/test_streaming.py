@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from loanbook.plans.refresh import DAILY_BALANCE
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
 from loanbook.sources.storage import TableStore
@@ -43,7 +44,7 @@ def test_daily_balance_over_a_restart(spark, tmp_path):
         again = aggregates.stream_daily_balance(book, str(landing), root)
         assert {tuple(r) for r in again.collect()} == expected
     store = TableStore(spark, f"{root}/store")
-    assert store.current(aggregates.GROUPS, aggregates.LEDGER_GROUPS).count() == 3
+    assert store.current(aggregates.GROUPS, DAILY_BALANCE.sums).count() == 3
 
 
 def test_fees_of_loans_of_one_type_add_up(spark, tmp_path):

@@ -61,18 +61,18 @@ def test_fold_equals_recompute_and_handles_deletes(spark, odd_dir):
     book = LoanBook.read(spark, odd_dir)
     store = R.AggregateStore(spark, tempfile.mkdtemp(prefix="loanbook-agg-"), R.DAILY_BALANCE)
     changes = R.landed(book.ledger)
-    ends = R.yearly_step_ends(changes)
+    ends = R.yearly_step_ends(changes, dt.date.max)
     # Stop after two steps, then resume with a new store object on the same folder.
-    R.refresh(store, changes, R.daily_balance_terms, book.loans, ends[:2])
+    R.refresh(store, changes, book.loans, ends[:2])
     resumed = R.AggregateStore(spark, store.tables.root, R.DAILY_BALANCE)
-    out = R.refresh(resumed, changes, R.daily_balance_terms, book.loans, ends)
+    out = R.refresh(resumed, changes, book.loans, ends)
     assert _multiset(out) == _multiset(V.daily_balance(book))
     # Deleting every entry of one loan-day removes that group.
     day = book.ledger.filter("loan_id = 1 AND transaction_date IS NOT NULL") \
         .select("transaction_date").first()[0]
     gone = book.ledger.filter(f"loan_id = 1 AND transaction_date = DATE'{day}'") \
         .withColumn("landing_day", F.lit(dt.date(2030, 1, 1))).withColumn("sign", F.lit(-1))
-    after = R.refresh(resumed, gone, R.daily_balance_terms, book.loans, [dt.date(2030, 1, 1)])
+    after = R.refresh(resumed, gone, book.loans, [dt.date(2030, 1, 1)])
     assert after.filter(f"loan_id = 1 AND balance_date = DATE'{day}'").count() == 0
     assert after.count() == out.count() - 1
 
@@ -92,7 +92,7 @@ def test_penalty_fold_with_null_keys(spark):
     book = LoanBook.from_frames(spark, loans=loans, penalties=fees)
     store = R.AggregateStore(spark, tempfile.mkdtemp(prefix="loanbook-agg-"), R.PENALTY_ANALYSIS)
     changes = R.landed(book.penalties)
-    out = R.refresh(store, changes, R.penalty_analysis_terms, book.loans,
+    out = R.refresh(store, changes, book.loans,
                     [dt.date(2024, 1, 31), dt.date(2024, 12, 31)])
     assert _multiset(out) == _multiset(V.penalty_analysis(book))
     assert {tuple(r) for r in rows_of(out)} == {("personal", None, None, 2.0, 1),
