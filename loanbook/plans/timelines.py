@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.operators import persons, statements, timelines
+from loanbook.operators import known, persons, statements, timelines
 from loanbook.sources.book import LoanBook
 
 
@@ -36,3 +36,8 @@ def monthly_statement_chain(spark: SparkSession, path: str) -> DataFrame:
 def single_borrower_exposure(spark: SparkSession, path: str) -> DataFrame:
     """Open principal of each person under all their customer numbers."""
     return persons.single_borrower_exposure(LoanBook.read(spark, path))
+
+
+def reports_as_known(spark: SparkSession, path: str) -> DataFrame:
+    """Risk reports for the month ends of January 2024 to August 2025, as known then and as known now."""
+    return known.reports_as_known(LoanBook.read(spark, path))

@@ -25,6 +25,7 @@ JOBS = {
     "cohort_vintage_curves": P.cohort_vintage_curves,
     "monthly_statement_chain": P.monthly_statement_chain,
     "single_borrower_exposure": P.single_borrower_exposure,
+    "reports_as_known": P.reports_as_known,
     "restate_monthly_statements": servicing.restate_monthly_statements_job,
     "servicing_cycle": servicing.servicing_cycle_job,
     "load_checked_book": loading.load_checked_book_job,
