@@ -28,6 +28,8 @@ folded into a multiplicity first.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ from loanbook.sources.book import LoanBook
 
 ALL_DUE = "all_due"
 LINKED = "linked"
+#: An instalment counts as unpaid once it is more than so many days past its due date.
+GRACE_DAYS = 30
 
 
 def _day_number(col: str) -> F.Column:
@@ -106,3 +110,18 @@ def _linked_by_loan(book: LoanBook) -> DataFrame:
         .groupBy("loan_id") \
         .agg(F.count(F.lit(1)).alias("pairs"),
              F.sum(F.datediff("repayment_date", "due_date").cast("long")).alias("days"))
+
+
+def first_days_short(landed: DataFrame, schedule: DataFrame, last_day: dt.date, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """``loan_id, day``: the first day, up to ``last_day``, on which less had landed than was due by then.
+
+    ``landed`` has the payments that landed on each ``day`` as ``value``. Due are the instalments more than
+    ``grace_days`` past their due date. Both change on a few days only, and the sums run over those days.
+    """
+    owed = schedule.groupBy("loan_id", F.date_add("due_date", grace_days + 1).alias("day")) \
+        .agg((-F.sum("expected_amount")).alias("value"))
+    days = owed.unionByName(landed.select("loan_id", "day", "value")).where(F.col("day") <= F.lit(last_day)) \
+        .groupBy("loan_id", "day").agg(F.sum("value").alias("value"))
+    so_far = Window.partitionBy("loan_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("ahead", F.sum("value").over(so_far)).where("ahead < 0") \
+        .groupBy("loan_id").agg(F.min("day").alias("day"))

@@ -6,10 +6,11 @@ import datetime as dt
 from decimal import Decimal
 
 from loanbook.plans.refresh import DAILY_BALANCE
+from loanbook.plans.servicing import HISTORY, LOANS
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
 from loanbook.sources.storage import TableStore
-from loanbook.streaming import aggregates
+from loanbook.streaming import aggregates, overdue
 
 DAY = dt.date(2025, 3, 1)
 
@@ -55,3 +56,30 @@ def test_fees_of_loans_of_one_type_add_up(spark, tmp_path):
     found = aggregates.stream_penalty_analysis(book, str(landing), root)
     assert {tuple(r) for r in found.collect()} == {
         ("home", 2025, 3, Decimal("19.50"), 3), (None, 2025, 3, Decimal(4), 1), ("home", 2025, 4, Decimal(32), 1)}
+
+
+def test_loans_fall_overdue_as_days_pass(spark, tmp_path):
+    """Loan 1 never pays, loan 2 pays the first instalment on the last day, loan 3 a day later; loan 4 is closed."""
+    loans = spark.createDataFrame([(1, "Active "), (2, "active"), (3, "prepaid"), (4, "closed"), (5, None), (6, "active")],
+                                  "loan_id long, status string")
+    due = [dt.date(2025, 1, 10), dt.date(2025, 3, 10)]
+    schedule = spark.createDataFrame([(10 * n + k, n, k, day, Decimal(50)) for n in range(1, 6) for k, day in enumerate(due)], S.LOAN_SCHEDULE)
+    book = LoanBook.from_frames(spark, loans=loans, schedule=schedule)
+    landing, root = tmp_path / "landing", str(tmp_path / "job")
+
+    def pay(loan: int, amount: int, landed: dt.datetime) -> tuple:
+        return 1, loan, dt.date(2025, 1, 1), Decimal(amount), False, None, None, landed
+
+    land(spark, landing, S.REPAYMENTS, [pay(2, 30, dt.datetime(2025, 1, 20)), pay(2, 20, dt.datetime(2025, 2, 10, 23)),
+                                        pay(3, 50, dt.datetime(2025, 2, 11))])
+    found = overdue.stream_overdue_by_time(book, str(landing), root, dt.date(2025, 2, 28))
+    assert {tuple(r) for r in found.collect()} == {(1, "active", dt.date(2025, 2, 10)), (3, "prepaid", dt.date(2025, 2, 10))}
+    land(spark, landing, S.REPAYMENTS, [pay(1, 500, dt.datetime(2025, 3, 1)), pay(3, 49, dt.datetime(2025, 4, 9))])
+    for _ in range(2):
+        found = overdue.stream_overdue_by_time(book, str(landing), root, dt.date(2025, 6, 1))
+        assert sorted(map(tuple, found.collect())) == [
+            (1, "active", dt.date(2025, 2, 10)), (2, "active", dt.date(2025, 4, 10)), (3, "prepaid", dt.date(2025, 2, 10))]
+    store = TableStore(spark, f"{root}/store")
+    assert store.read(HISTORY).count() == 3
+    status = {r["loan_id"]: r["status"] for r in store.current(LOANS, S.LOAN_ACCOUNTS).collect()}
+    assert status == {1: "overdue", 2: "overdue", 3: "overdue", 4: "closed", 5: None, 6: "active"}
