@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.operators import known, persons, statements, timelines
+from loanbook.operators import interest, known, persons, statements, timelines
 from loanbook.sources.book import LoanBook
 
 
@@ -41,3 +41,8 @@ def single_borrower_exposure(spark: SparkSession, path: str) -> DataFrame:
 def reports_as_known(spark: SparkSession, path: str) -> DataFrame:
     """Risk reports for the month ends of January 2024 to August 2025, as known then and as known now."""
     return known.reports_as_known(LoanBook.read(spark, path))
+
+
+def reducing_balance_interest(spark: SparkSession, path: str) -> DataFrame:
+    """Interest of each loan on what it still owed, and what it owes now."""
+    return interest.reducing_balance_interest(LoanBook.read(spark, path))
