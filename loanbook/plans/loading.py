@@ -26,12 +26,13 @@ def _any(tests: list) -> F.Column:
     return reduce(lambda a, b: a | b, tests, F.lit(False))
 
 
-def judge_rows(rows: DataFrame, table: str, accepted: dict[str, DataFrame]) -> DataFrame:
+def judge_rows(rows: DataFrame, table: str, accepted: dict[str, DataFrame], stored: DataFrame | None = None) -> DataFrame:
     """``rows`` with ``outcome``: the first declared rule that a row breaks, or 'accepted'.
 
     ``accepted`` holds the loaded tables that this one may refer to. Of rows
     with the same key the one recorded first is accepted, of borrowers with the
-    same id card (or without one) the lowest customer number.
+    same id card (or without one) the lowest customer number. The ``stored`` rows
+    of this table, if given, keep their keys and cards.
     """
     key, columns = S.IDENTITY[table], rows.columns
     empty = _any([F.col(c).isNull() for c in [key, *NOT_NULL[table]]])
@@ -44,6 +45,10 @@ def judge_rows(rows: DataFrame, table: str, accepted: dict[str, DataFrame]) -> D
             orphan = orphan | (F.col(column).isNotNull() & F.col(f"known_{column}").isNull())
     rows = rows.select(*columns, F.when(empty, "not_null").when(long, "max_length")
                        .when(orphan, "foreign_key").otherwise(ACCEPTED).alias("outcome"))
+    if stored is not None:
+        rows = _keep_holders(rows, stored, F.col(key))
+        if table == "borrowers":
+            rows = _keep_holders(rows, stored, code("id_card"))
     first = Window.partitionBy(key, "outcome").orderBy(*[c for c in ("recorded_at",) if c in columns], *columns)
     repeated = (F.col("outcome") == ACCEPTED) & (F.col("place") > 1)
     rows = rows.withColumn("place", F.row_number().over(first)) \
@@ -57,6 +62,14 @@ def judge_rows(rows: DataFrame, table: str, accepted: dict[str, DataFrame]) -> D
     return rows.select(*columns, "outcome")
 
 
+def _keep_holders(rows: DataFrame, stored: DataFrame, value: F.Column) -> DataFrame:
+    """Reject accepted ``rows`` whose ``value`` a stored row has; null equals null."""
+    held = stored.select(value.alias("held_value"), F.lit(True).alias("held")).distinct()
+    taken = (F.col("outcome") == ACCEPTED) & F.col("held").isNotNull()
+    return rows.join(held, value.eqNullSafe(F.col("held_value")), "left") \
+        .withColumn("outcome", F.when(taken, "unique").otherwise(F.col("outcome"))).drop("held_value", "held")
+
+
 def load_checked_book(book: LoanBook, target: str) -> DataFrame:
     """Write each table under ``target``, rejected rows apart, and list the rejected rows.
 
