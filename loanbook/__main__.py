@@ -11,11 +11,11 @@ import argparse
 import inspect
 import sys
 
-from loanbook.plans import (checks, loading, lookups, profiles, refresh, reports, servicing, tables,
+from loanbook.plans import (checks, layouts, loading, lookups, profiles, refresh, reports, servicing, tables,
                             timelines)
 from loanbook.session import build_session
 
-MODULES = (reports, profiles, checks, timelines, lookups, servicing, tables, loading, refresh)
+MODULES = (reports, profiles, checks, timelines, lookups, servicing, tables, layouts, loading, refresh)
 
 
 def jobs() -> dict:

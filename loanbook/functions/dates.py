@@ -59,6 +59,12 @@ def age(dob: str | Column, as_of: dt.datetime) -> Column:
     return F.lit(as_of.year) - F.year(c)
 
 
+def age_group(dob: str | Column, as_of: dt.datetime) -> Column:
+    """The age band of a borrower; '>50' also takes those without a date of birth."""
+    years = age(dob, as_of)
+    return F.when(years < 30, "<30").when(years.between(30, 50), "30-50").otherwise(">50")
+
+
 def as_of_lit(as_of: dt.datetime) -> Column:
     """``as_of`` as a ``timestamp_ntz`` literal."""
     text = as_timestamp(as_of).isoformat(sep=" ")

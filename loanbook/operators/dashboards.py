@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.codes import code, open_flag
-from loanbook.functions.dates import AS_OF, add_months, as_timestamp
+from loanbook.functions.codes import code, code_is, open_flag
+from loanbook.functions.dates import AS_OF, add_months, age_group, as_timestamp
 from loanbook.functions.numeric import mean_rounded, pct
 from loanbook.operators import facts
 from loanbook.sources.book import LoanBook
@@ -74,3 +74,32 @@ def loan_type_scorecard(book: LoanBook) -> DataFrame:
         pct(F.col("overdue_amount"), F.col("total_amount")).alias("pct_overdue"),
         "total_interest",
         pct(F.col("total_interest"), F.col("total_amount")).alias("profit_margin_pct"))
+
+
+CUBE_COLUMNS = ("month", "loan_type", "age_group")
+
+
+def dashboard_cube(book: LoanBook, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Monthly sums for every combination of month, loan type and age group, and all subtotals.
+
+    ``level`` names the columns that a row is broken down by; the others are NULL. Facts are first summed per loan and
+    month, and meet loans and borrowers as such rows. Facts of unknown loans or borrowers drop.
+    """
+    money = F.lit(0).cast(MONEY38)
+
+    def terms(rows: DataFrame, date: str, **sums: F.Column) -> DataFrame:
+        values = {"interest": money, "penalties": money, "repaid": money, "late_payments": F.lit(0)} | sums
+        return rows.groupBy("loan_id", F.date_format(date, "yyyy-MM").alias("month")) \
+            .agg(*(F.sum(v).alias(name) for name, v in values.items()))
+
+    found = terms(book.ledger.where(code_is("transaction_type", "interest")), "transaction_date", interest=F.col("amount")) \
+        .unionByName(terms(book.penalties, "applied_date", penalties=F.col("penalty_amount"))) \
+        .unionByName(terms(book.all_repayments(), "repayment_date", repaid=F.col("repayment_amount"),
+                           late_payments=F.coalesce("is_late", F.lit(False)).cast("int")))
+    rows = found.join(book.loans.select("loan_id", "customer_id", code("loan_type").alias("loan_type")), "loan_id") \
+        .join(book.borrowers.select("customer_id", age_group("dob", as_timestamp(as_of)).alias("age_group")), "customer_id")
+    level = F.concat_ws(",", *(F.when(F.grouping(c) == 0, c) for c in CUBE_COLUMNS))
+    return rows.cube(*CUBE_COLUMNS).agg(
+        level.alias("level"), *(F.sum(c).cast(MONEY38).alias(c) for c in ("interest", "penalties", "repaid")),
+        F.sum("late_payments").cast("long").alias("late_payments"), F.count_distinct("customer_id").alias("customers")) \
+        .select("level", *CUBE_COLUMNS, "interest", "penalties", "repaid", "late_payments", "customers")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.codes import code, code_in, code_is
-from loanbook.functions.dates import AS_OF, add_months, age, as_timestamp
+from loanbook.functions.dates import AS_OF, add_months, age, age_group, as_timestamp
 from loanbook.functions.numeric import int_mean, pct, trunc_ratio
 from loanbook.operators import facts
 from loanbook.operators.lateness import ALL_DUE, days_late_by_loan
@@ -238,10 +238,8 @@ def overdue_by_age_group(book: LoanBook, as_of: dt.datetime = AS_OF) -> DataFram
         F.sum(F.when(code("status") == "overdue", F.col("loan_amount")).otherwise(0))
         .alias("overdue_amount"),
         F.sum("loan_amount").alias("total_amount"))
-    a = age("dob", as_of)
     banded = per_customer.join(book.borrowers.select("customer_id", "dob"), "customer_id") \
-        .withColumn("age_group", F.when(a < 30, "<30").when(a.between(30, 50), "30-50")
-                    .otherwise(">50"))
+        .withColumn("age_group", age_group("dob", as_of))
     out = _overdue_shares(banded.groupBy("age_group"))
     return out.withColumn("pct_overdue", pct(F.col("overdue_amount"), F.col("total_amount")))
 

@@ -116,3 +116,43 @@ def cohort_vintages(book: LoanBook, last_month: dt.date | str = "2025-09-01") ->
         "loans", F.col("principal").cast(MONEY38).alias("principal"),
         F.coalesce(F.sum("repaid").over(so_far), F.lit(0)).cast(MONEY38).alias("repaid"),
         F.coalesce(F.sum("late_loans").over(so_far), F.lit(0)).alias("late_loans"))
+
+
+def arrears_roll_rates(book: LoanBook, first_month: dt.date | str = "2024-01-01",
+                       last_month: dt.date | str = "2025-08-01") -> DataFrame:
+    """How many loans, and how much principal, moved between the stages of arrears in each month.
+
+    Payments cover the oldest instalments first, so a loan is as late as its oldest instalment that the money up to
+    the month's end does not cover. A loan that started in the month comes from no stage. Each loan is read once, with lists of
+    its instalments and of its payments per month.
+    """
+    first, last = month_bounds(first_month)[0], month_bounds(last_month)[0]
+    ends = F.transform(F.sequence(F.add_months(F.lit(first), -1), F.lit(last), F.expr("interval 1 month")), F.last_day)
+    so_far = Window.partitionBy("loan_id").orderBy("due_date").rangeBetween(Window.unboundedPreceding, 0)
+    owed = book.schedule.groupBy("loan_id", "due_date").agg(F.sum("expected_amount").alias("expected")) \
+        .withColumn("owed", F.sum("expected").over(so_far).cast(MONEY38)) \
+        .groupBy("loan_id").agg(F.collect_list(F.struct("due_date", "owed")).alias("instalments"))
+    paid = book.all_repayments().groupBy("loan_id", F.last_day("repayment_date").alias("month")) \
+        .agg(F.sum("repayment_amount").cast(MONEY38).alias("paid")) \
+        .groupBy("loan_id").agg(F.collect_list(F.struct("month", "paid")).alias("payments"))
+
+    def money(end: F.Column) -> F.Column:
+        up_to = F.aggregate(F.filter("payments", lambda p: p.month <= end), F.lit(0).cast(MONEY38),
+                            lambda total, p: (total + p.paid).cast(MONEY38))
+        return F.struct(end.alias("end"), F.coalesce(up_to, F.lit(0)).alias("money"))
+
+    def stage(at: F.Column) -> F.Column:
+        open_ = F.filter("instalments", lambda i: (i.due_date < at.end) & (i.owed > at.money))
+        days = F.coalesce(F.datediff(at.end, F.array_min(F.transform(open_, lambda i: i.due_date))), F.lit(0))
+        return F.when(days == 0, "current").when(days <= 30, "1-30").when(days <= 60, "31-60") \
+            .when(days <= 90, "61-90").otherwise("over 90")
+
+    stages = book.loans.join(owed, "loan_id", "left").join(paid, "loan_id", "left") \
+        .select("loan_amount", "start_date", F.transform(
+            F.transform(ends, money), lambda at: F.struct(at.end.alias("end"), stage(at).alias("stage"))).alias("stages"))
+    moves = F.transform(F.sequence(F.lit(1), F.size("stages") - 1), lambda i: F.struct(
+        F.get("stages", i).end.alias("end"), F.get("stages", i - 1).stage.alias("before"), F.get("stages", i).stage.alias("to_stage")))
+    return stages.select("loan_amount", "start_date", F.inline(moves)).where(F.col("start_date") <= F.col("end")).groupBy(
+        F.date_format("end", "yyyy-MM").alias("month"),
+        F.when(F.trunc("start_date", "month") < F.trunc("end", "month"), F.col("before")).alias("from_stage"), "to_stage") \
+        .agg(F.count(F.lit(1)).alias("loans"), F.sum("loan_amount").cast(MONEY38).alias("principal"))

@@ -95,3 +95,8 @@ def loan_type_scorecard(spark: SparkSession, path: str) -> DataFrame:
     """Per loan type figures side by side."""
     return D.loan_type_scorecard(LoanBook.read(spark, path))
 
+
+
+def dashboard_cube(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly sums by month, loan type and age group, with all subtotals."""
+    return D.dashboard_cube(LoanBook.read(spark, path))

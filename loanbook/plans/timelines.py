@@ -46,3 +46,8 @@ def reports_as_known(spark: SparkSession, path: str) -> DataFrame:
 def reducing_balance_interest(spark: SparkSession, path: str) -> DataFrame:
     """Interest of each loan on what it still owed, and what it owes now."""
     return interest.reducing_balance_interest(LoanBook.read(spark, path))
+
+
+def arrears_roll_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Loans that moved between the stages of arrears in each month from January 2024 to August 2025."""
+    return timelines.arrears_roll_rates(LoanBook.read(spark, path))

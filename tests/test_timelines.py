@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import persons, timelines
 from loanbook.operators.sql import reference_sql
-from loanbook.plans import loading, lookups, servicing
+from loanbook.plans import loading, lookups, profiles, servicing
 from loanbook.plans import timelines as P
 from loanbook.session import run_folder
 from loanbook.sources import schemas as S
@@ -26,6 +26,8 @@ JOBS = {
     "monthly_statement_chain": P.monthly_statement_chain,
     "single_borrower_exposure": P.single_borrower_exposure,
     "reports_as_known": P.reports_as_known,
+    "arrears_roll_rates": P.arrears_roll_rates,
+    "dashboard_cube": profiles.dashboard_cube,
     "restate_monthly_statements": servicing.restate_monthly_statements_job,
     "servicing_cycle": servicing.servicing_cycle_job,
     "load_checked_book": loading.load_checked_book_job,
