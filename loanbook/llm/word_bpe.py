@@ -30,8 +30,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Text bytes in a block of documents; a longer text is a block of its own.
 BLOCK_BYTES = 32 << 20
 
-#: Ids and positions handled at a time when a block is put together.
+#: Ids and positions handled at a time when a block is put together, and ids decoded at a time.
 SLICE_WORDS = 1 << 19
+DECODED_IDS = 1 << 18
 
 _PACKED = pa.ipc.IpcWriteOptions(compression="zstd")
 #: A byte that no UTF-8 text has.
@@ -74,7 +75,7 @@ def _planes(numbers: np.ndarray) -> bytes:
 
 
 def _numbers(planes: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+    return np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 class _Numbers(dict):
@@ -91,8 +92,9 @@ def _number_words(buckets: int):
     def close(block: int, doc_ids: list, sizes: list, numbers: _Numbers, places: list[np.ndarray]):
         words = np.array(list(numbers), dtype=object)
         place = np.concatenate(places)
+        places.clear()
         often = np.argsort(-np.bincount(place, minlength=len(words)), kind="stable")
-        rank = np.empty(len(words), np.int64)
+        rank = np.empty(len(words), np.uint32)
         rank[often] = np.arange(len(words))
         words = words[often]
         bucket = np.fromiter((xxhash.xxh3_64_intdigest(w) % buckets for w in words), np.int64, len(words))
@@ -197,10 +199,11 @@ def encode_documents(docs: DataFrame, ranks_file: str, folder: str | None = None
         _assemble, "doc_id long, ids array<int>")
 
 
-def decode_documents(encoded: DataFrame, ranks_file: str, batch_rows: int = 256) -> DataFrame:
+def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """Adds ``decoded``, the bytes of the text, to ``encoded`` (``doc_id``, ``ids``).
 
-    No ids, or null ids, give no bytes.
+    No ids, or null ids, give no bytes. Besides the table of tokens, a worker holds the bytes of some documents, or of
+    one longer one.
     """
 
     def decode(batches):
@@ -208,18 +211,18 @@ def decode_documents(encoded: DataFrame, ranks_file: str, batch_rows: int = 256)
         table = np.full(max(ranks.values()) + 1, b"", dtype=object)
         table[list(ranks.values())] = list(ranks)
         tokens = pa.array(table, pa.large_binary())
-        data = np.frombuffer(tokens.buffers()[2], np.uint8)
-        offsets = np.frombuffer(tokens.buffers()[1], np.int64)
         for whole in batches:
-            for at in range(0, whole.num_rows, batch_rows):
-                batch = whole.slice(at, batch_rows)
-                ids = batch.column("ids").cast(pa.large_list(pa.int32()))
-                cuts = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
-                text, ends = _take_ranges(data, offsets, ids.flatten().to_numpy())
+            first = np.concatenate([[0], np.cumsum(whole.column("ids").value_lengths().fill_null(0).to_numpy())])
+            row = 0
+            while row < whole.num_rows:
+                stop = max(row + 1, int(np.searchsorted(first, first[row] + DECODED_IDS, "right")) - 1)
+                batch = whole.slice(row, stop - row)
+                text = tokens.take(batch.column("ids").flatten())
+                ends = np.frombuffer(text.buffers()[1], np.int64)[first[row:stop + 1] - first[row]]
                 decoded = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends[cuts]), pa.py_buffer(text)])
+                    pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends), text.buffers()[2]])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("ids"), decoded.cast(pa.binary())],
-                    names=["doc_id", "ids", "decoded"])
+                    [batch.column("doc_id"), batch.column("ids"), decoded.cast(pa.binary())], names=["doc_id", "ids", "decoded"])
+                row = stop
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
