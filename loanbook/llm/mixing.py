@@ -90,7 +90,7 @@ def plan_mix(measured: DataFrame, weights: Sequence[float] = WEIGHTS, share: flo
     so_far = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     cuts = ranges.withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0))).alias("r") \
         .join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source"))) \
-        .where((F.col("before") <= F.col("part")) & (F.col("part") < F.col("before") + F.col("words"))) \
+        .where((F.col("part") > 0) & (F.col("before") <= F.col("part")) & (F.col("part") < F.col("before") + F.col("words"))) \
         .select(F.col("r.source").alias("source"), F.col("range").alias("cut"), "before", "part")
     inside = rows.alias("d").join(
         cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")) & (F.col("range") == F.col("cut"))) \

@@ -254,7 +254,10 @@ def test_mix(docs, empty):
         full |= over
     for r in rows:
         assert r["target"] == pytest.approx(targets.get(r["source"], 2 * sizes[r["source"]]))
-        assert r["taken"] in (0, r["size"], 2 * r["size"])
+        assert r["taken"] in (0, r["size"], 2 * r["size"]) and r["repeats"] <= 2
+    for source in order:
+        own = [r for r in rows if r["source"] == source]
+        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= max(r["size"] for r in own)
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r["repeats"] for r in rows)
     assert mixing.mix_counts(empty).count() == 0
