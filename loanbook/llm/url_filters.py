@@ -4,13 +4,15 @@ A first Bloom filter encodes the listed keys. The corpus's other keys that it
 wrongly accepts are encoded in a second one, the listed keys that this one
 wrongly accepts in a third, and so on until none is left. Every key of the
 corpus then gets the exact answer from a few small filters that each task
-holds, so that no URL is shuffled to look it up.
+holds, so that no URL is shuffled to look it up. Only keys that the first filter
+accepts are compared with the list. A list too long for filters of a fixed size is joined instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +20,12 @@ from pyspark.sql import functions as F
 from loanbook.session import checkpoint_root
 
 ALLOW, BLOCK = "allow", "block"
-#: Bits for each key, and bits set for it.
-BITS_PER_KEY = 8
-PROBES = 4
-#: All filters of a cascade together may take so many bytes in each task.
-MAX_BYTES = 256 << 20
+#: Bits set for each key, at least and at most.
+PROBES = range(4, 33)
+#: All filters of a cascade together take no more bytes in each task.
+MAX_BYTES = 16 << 20
+#: Bytes of a filter that are put together in one row.
+CHUNK_BYTES = 1 << 16
 #: Bits in a byte of a filter: seven, so that it is also a character.
 _BITS = 7
 
@@ -32,11 +35,12 @@ class Level:
     """One Bloom filter; ``bits`` holds seven bits a byte."""
 
     number: int
+    probes: int
     bits: bytes
 
     def positions(self, key: Column) -> list[Column]:
-        return [F.pmod(F.xxhash64(key, F.lit(self.number * PROBES + k)), F.lit(len(self.bits) * _BITS))
-                for k in range(PROBES)]
+        return [F.pmod(F.xxhash64(key, F.lit(self.number * PROBES.stop + k)), F.lit(len(self.bits) * _BITS))
+                for k in range(self.probes)]
 
     def accepts(self, key: Column) -> Column:
         """Whether ``key`` may be in the filter."""
@@ -61,31 +65,38 @@ class Cascade:
         return listed
 
 
-def build_level(keys: DataFrame, number: int, size: int) -> Level:
-    """Encode ``size`` rows of ``keys`` (``key``)."""
-    level = Level(number, bytes(max(16, size * BITS_PER_KEY // _BITS + 1)))
+def build_level(keys: DataFrame, number: int, size: int, others: int) -> Level:
+    """Encode ``size`` rows of ``keys`` (``key``), so that of ``others`` about as many are wrongly accepted at most."""
+    probes = min(max(PROBES.start, ceil(log2(max(1, others / size)))), PROBES.stop - 1)
+    level = Level(number, probes, bytes(max(16, ceil(size * probes * 2 / _BITS))))
     if len(level.bits) > MAX_BYTES:
-        raise ValueError(f"{size} keys need a filter of more than {MAX_BYTES} bytes; split the list")
+        return level
     at = F.explode(F.array(*level.positions(F.col("key"))))
-    filled = bytearray(level.bits)
-    for row in keys.select(at.alias("at")).groupBy(F.floor(F.col("at") / _BITS).alias("byte")).agg(
-            F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("at") % _BITS).cast("int"))).alias("bits")).toLocalIterator():
-        filled[row["byte"]] = row["bits"]
-    return Level(number, bytes(filled))
+    filled = keys.select(at.alias("at")).select(F.floor(F.col("at") / _BITS).alias("byte"),
+                                                F.call_function("shiftleft", F.lit(1), (F.col("at") % _BITS).cast("int")).alias("bits"))
+    every = keys.sparkSession.range(len(level.bits)).select(F.col("id").alias("byte"), F.lit(0).alias("bits"))
+    chunks = filled.unionByName(every).groupBy("byte").agg(F.bit_or("bits").alias("bits")) \
+        .groupBy(F.floor(F.col("byte") / CHUNK_BYTES).alias("chunk")).agg(F.sort_array(F.collect_list(F.struct("byte", "bits"))).alias("bytes"))
+    text = F.unhex(F.array_join(F.transform("bytes", lambda b: F.lpad(F.hex(b.bits), 2, "0")), ""))
+    return Level(number, probes, b"".join(bytes(row[0]) for row in chunks.orderBy("chunk").select(text).collect()))
 
 
-def build_cascade(keys: DataFrame) -> Cascade:
-    """A cascade over ``keys``: the whole universe as distinct ``key`` with ``listed``.
+def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade | None:
+    """A cascade that tells the ``listed`` keys from all others of the ``universe`` (both distinct ``key``).
 
-    The wrongly accepted keys become fewer by a constant factor with each
-    level. With nothing listed the cascade has no level and contains no key.
+    The wrongly accepted keys become fewer with each level. With nothing listed the
+    cascade has no level and contains no key. None if the filters would take more than MAX_BYTES.
     """
-    inside, outside = (keys.where(F.col("listed") == which).select("key") for which in (True, False))
     levels: list[Level] = []
-    size = inside.count()
+    inside, outside, size, others = listed, universe, listed.count(), universe.count()
     while size:
-        levels.append(build_level(inside, len(levels), size))
-        inside, outside = outside.where(levels[-1].accepts(F.col("key"))).checkpoint(), inside
+        levels.append(build_level(inside, len(levels), size, others))
+        if sum(len(level.bits) for level in levels) > MAX_BYTES:
+            return None
+        accepted = outside.where(levels[-1].accepts(F.col("key")))
+        if len(levels) == 1:
+            accepted = accepted.join(listed, "key", "left_anti")
+        inside, outside, others = accepted.checkpoint(), inside, size
         size = inside.count()
     return Cascade(levels)
 
@@ -141,12 +152,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     host, path = url_parts(F.col("url"))
     keys = rule_keys(F.col("host"), F.col("path"), shape[0] or 1, shape[1] or 1)
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    universe = parts.select("host", "path").distinct().select(F.explode(keys).alias("key")).distinct() \
-        .join(rules, F.col("key") == F.col("rule"), "left") \
-        .select("key", F.col("rule").isNotNull().alias("listed"), "allows").checkpoint()
-    listed = build_cascade(universe.select("key", "listed"))
-    allowing = build_cascade(universe.where("listed").select("key", F.col("allows").alias("listed")))
+    places = parts.select("host", "path").distinct()
+    universe = places.select(F.explode(keys).alias("key")).distinct().checkpoint()
+    named = rules.select(F.col("rule").alias("key"), "allows").checkpoint()
+    listed = build_cascade(named.select("key"), universe)
+    allowing = build_cascade(named.where("allows").select("key"), named.select("key")) if listed else None
+    if allowing is None:
+        return _judge_by_join(parts, places, keys, named)
     fitting = F.get(F.filter(keys, listed.contains), F.lit(0))
     return parts.withColumn("rule", fitting).select(
         "page_id", "host", "path", "rule",
         F.when(F.col("rule").isNull() | allowing.contains(F.col("rule")), ALLOW).otherwise(BLOCK).alias("verdict"))
+
+
+def _judge_by_join(parts: DataFrame, places: DataFrame, keys: Column, named: DataFrame) -> DataFrame:
+    """The same answer for a list of any length: each distinct host and path looks its keys up."""
+    found = places.select("host", "path", F.posexplode(keys).alias("turn", "key")).join(named, "key") \
+        .groupBy("host", "path").agg(F.min(F.struct("turn", "key", "allows")).alias("first"))
+    return parts.join(found, ["host", "path"], "left").select(
+        "page_id", "host", "path", F.col("first.key").alias("rule"),
+        F.when(F.coalesce("first.allows", F.lit(True)), ALLOW).otherwise(BLOCK).alias("verdict"))

@@ -101,7 +101,9 @@ def test_repeated_passages(docs, empty):
     assert substring_dedup.cut_repeats(empty).count() == 0
 
 
-def test_url_rules(spark):
+@pytest.mark.parametrize("most_bytes", [url_filters.MAX_BYTES, 100])
+def test_url_rules(spark, monkeypatch, most_bytes):
+    monkeypatch.setattr(url_filters, "MAX_BYTES", most_bytes)
     rules = {f"h{i}.net/": "block" for i in range(300)} | {"h1.net/a/": "allow", "net/z/b/": "allow", "org/": "block"}
     urls = [f"http://X.h{i}.Net/{p}?q" for i in range(0, 600, 7) for p in ("", "a/1", "z/b/", "z/b")]
     urls += [None, "", "h1.net/", "http://h1.net", "ftp://org/", "x://a.org:80/", "http://h1.net/a/b#/", urls[0]]
