@@ -8,7 +8,8 @@ by ``foreachBatch``:
   snapshot left by the *previous* batches, append the flagged batch, the
   status-history rows and this batch's snapshot changes (the loans whose
   status it changed; the snapshot is the base table plus these changes).
-  Only the instalments of the batch's late loans are aggregated;
+  Only the instalments of the batch's late loans are aggregated, and the
+  changes of earlier batches are merged from time to time;
 * fees: raise alerts for fees above a tenth of principal and append the
   batch and the alerts.
 
@@ -32,12 +33,35 @@ from loanbook.sources.book import LoanBook
 from loanbook.sources.storage import TableStore
 
 LOAN_CHANGES = "loan_status_changes"
+MERGED_CHANGES = "merged_loan_status_changes"
+#: After so many micro-batches their loan changes are merged, one row for each loan.
+MERGE_AFTER = 16
 
 
 def _tag(batch_id: int) -> str:
     return f"{batch_id:010d}"
 
 
+def changed_loans(store: TableStore, batch_id: int | None = None) -> DataFrame:
+    """The loans changed before ``batch_id`` (by all batches when None), as the last of them left each.
+
+    Reads the last merged version and the few batches after it.
+    """
+    columns = S.LOAN_ACCOUNTS.fieldNames()
+    changes = store.read(LOAN_CHANGES, S.LOAN_ACCOUNTS)
+    if batch_id is None:
+        merged = store.current_version(MERGED_CHANGES)
+    else:
+        changes = changes.filter(F.col("run_id") < _tag(batch_id))
+        last = (batch_id - 1) // MERGE_AFTER * MERGE_AFTER
+        merged = _tag(last) if last > 0 else None
+    if merged is not None:
+        changes = changes.filter(F.col("run_id") >= merged).unionByName(
+            store.snapshot(MERGED_CHANGES, merged, S.LOAN_ACCOUNTS).withColumn("run_id", F.lit("")))
+    return changes.groupBy("loan_id").agg(F.max_by(F.struct(*columns), "run_id").alias("last")) \
+        .select(*[F.col(f"last.{c}").alias(c) for c in columns])
+
+
 def loans_as_of_batch(store: TableStore, loans: DataFrame, batch_id: int | None = None) -> DataFrame:
     """The loan snapshot after every batch before ``batch_id`` (all batches when None).
 
@@ -45,11 +69,7 @@ def loans_as_of_batch(store: TableStore, loans: DataFrame, batch_id: int | None
     the latest batch that changed it. Batches write only the loans they
     change, so a micro-batch costs the size of its changes, not of the table.
     """
-    changes = store.read(LOAN_CHANGES, S.LOAN_ACCOUNTS)
-    if batch_id is not None:
-        changes = changes.filter(F.col("run_id") < _tag(batch_id))
-    latest = changes.groupBy("loan_id").agg(
-        F.max_by(F.col("status"), F.col("run_id")).alias("_new_status"))
+    latest = changed_loans(store, batch_id).select("loan_id", F.col("status").alias("_new_status"))
     return loans.join(latest, "loan_id", "left") \
         .withColumn("status", F.when(F.col("_new_status").isNotNull(), F.col("_new_status"))
                     .otherwise(F.col("status"))) \
@@ -70,6 +90,8 @@ def repayment_batch_handler(book: LoanBook, store: TableStore, as_of, match: str
         store.append(REPAYMENTS, flagged, _tag(batch_id))
         append_numbered(store, HISTORY, history, "history_id", ["loan_id"], _tag(batch_id))
         store.append(LOAN_CHANGES, marked.select(*S.LOAN_ACCOUNTS.fieldNames()), _tag(batch_id))
+        if batch_id > 0 and batch_id % MERGE_AFTER == 0:
+            store.write_snapshot(MERGED_CHANGES, changed_loans(store, batch_id), _tag(batch_id))
         marked.unpersist()
         batch.unpersist()
     return handle

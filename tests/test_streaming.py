@@ -10,7 +10,7 @@ from loanbook.plans.servicing import HISTORY, LOANS
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
 from loanbook.sources.storage import TableStore
-from loanbook.streaming import aggregates, overdue
+from loanbook.streaming import aggregates, overdue, rules
 
 DAY = dt.date(2025, 3, 1)
 
@@ -83,3 +83,23 @@ def test_loans_fall_overdue_as_days_pass(spark, tmp_path):
     assert store.read(HISTORY).count() == 3
     status = {r["loan_id"]: r["status"] for r in store.current(LOANS, S.LOAN_ACCOUNTS).collect()}
     assert status == {1: "overdue", 2: "overdue", 3: "overdue", 4: "closed", 5: None, 6: "active"}
+
+
+def test_rules_over_merged_loan_changes(spark, tmp_path, monkeypatch):
+    """One loan falls overdue with each file; every second batch merges the changes so far."""
+    monkeypatch.setattr(rules, "MERGE_AFTER", 2)
+    loans = spark.createDataFrame([(n, "active") for n in range(8)], "loan_id long, status string")
+    schedule = spark.createDataFrame([(n, n, 1, DAY, Decimal(5)) for n in range(8)], S.LOAN_SCHEDULE)
+    book, root = LoanBook.from_frames(spark, loans=loans, schedule=schedule), str(tmp_path / "job")
+    land(spark, tmp_path / "fees", S.PENALTIES, [fee(1, "1")])
+    late = dt.date(2025, 6, 1)
+    for n in range(7):
+        paid = [(n, loan, late, Decimal(9), True, None, None, dt.datetime(2025, 6, 1)) for loan in {0, n}]
+        land(spark, tmp_path / "paid", S.REPAYMENTS, paid)
+    rules.run_rule_streams(book, str(tmp_path / "paid"), str(tmp_path / "fees"), root, dt.datetime(2025, 9, 15))
+    changes = rules.rule_results(spark, root).where("kind = 'status_change'").collect()
+    assert sorted(r["loan_id"] for r in changes) == list(range(7))
+    store = TableStore(spark, f"{root}/store")
+    assert store.current_version(rules.MERGED_CHANGES) == "0000000006"
+    now = {r["loan_id"]: r["status"] for r in rules.loans_as_of_batch(store, book.loans).collect()}
+    assert now == {n: "overdue" for n in range(7)} | {7: "active"}
