@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm import compression_bands, jaccard_join, language_id, mixing, sharding, substring_dedup
 from loanbook.llm import token_files, url_filters, word_bpe
-from loanbook.llm.nearest import nearest_vectors
+from loanbook.llm.nearest import Forest, Shard, nearest_vectors
 from loanbook.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, class_id string, node string"
@@ -228,6 +228,25 @@ def test_neighbours(spark):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_larger_forests_search_a_smaller_share():
+    draw, shares = np.random.default_rng(7), []
+    for size in (2000, 20000):
+        vectors = draw.standard_normal((size, 32))
+        shard, asking = Shard(np.arange(size), vectors, 10), np.arange(0, size, 100)
+        query, found, _ = shard.nearest(asking, vectors[asking], 10)
+        products = vectors[asking] @ vectors.T
+        products[np.arange(len(asking)), asking] = -np.inf
+        true = np.argsort(-products, axis=1)[:, :10]
+        assert np.isin(asking.repeat(10) * size + true.ravel(), query * size + found).mean() >= 0.9
+        shares.append(shard.forest.leaves_taken() / 2**shard.forest.depth)
+    assert shares[1] < 1 and shares[1] < 0.75 * shares[0]
+
+
+def test_leaves_are_equal_when_vectors_tie():
+    vectors = np.eye(64)[np.arange(4000) % 64] * (1 + np.arange(4000)[:, None] // 64)
+    assert {len(m) for m in Forest(vectors, leaf_rows=100).members} == {125}
+
+
 def test_word_bpe(docs, empty):
     import tiktoken
 
