@@ -141,7 +141,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     shared = seeds.groupBy("anchor").agg(F.min("version").alias("a"), F.max("version").alias("b")) \
         .where("a != b").select(F.bitwise_not("anchor").alias("key"))
     # By another key than the groups have, the join gets a shuffle of its own, in which Spark can split a hot anchor.
-    listed = seeds.withColumn("key", F.bitwise_not("anchor")).join(shared, "key").groupBy("version").agg(F.collect_set("anchor").alias("anchors")) \
+    listed = seeds.select(F.bitwise_not("anchor").alias("key"), "version").join(shared, "key") \
+        .groupBy("version").agg(F.collect_set(F.bitwise_not("key")).alias("anchors")) \
         .join(first, "version").select(F.col("first").alias("doc_id"), "version", "anchors").checkpoint()
 
     # Whole rows go in, although only texts are looked at: so both joins share one shuffle of the documents.
