@@ -88,7 +88,9 @@ def _buckets(nodes: DataFrame, runs: int, depth: int, bucket_rows: int) -> DataF
         path = F.slice("samples", F.col("run") * depth + 1, F.lit(level))
         keyed = open_.select("node", "samples", "run", F.xxhash64("run", path).alias("bucket"))
         sizes = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        shared = keyed.join(sizes, "bucket").checkpoint()
+        # By another key than the groups have, the join gets a shuffle of its own, in which Spark can split a hot bucket.
+        shared = keyed.withColumn("bucket", F.bitwise_not("bucket")).join(
+            sizes.withColumn("bucket", F.bitwise_not("bucket")), "bucket").checkpoint()
         last = F.lit(level == depth)
         done.append(shared.where(last | (F.col("size") <= bucket_rows)).select("node", "run", "bucket", "size"))
         open_ = shared.where(~last & (F.col("size") > bucket_rows)).select("node", "samples", "run")
@@ -236,7 +238,10 @@ def _link(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECAL
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     wordless = texts.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))).select(
         "doc_id", _document().alias("first"), F.lit(0).cast("long").alias("n_links"))
-    return signed.select("doc_id", "node").join(about, "node").select("doc_id", "first", "n_links").unionByName(wordless)
+    # All copies of a text share a node; the other key lets Spark split them, as in ``_buckets``.
+    key = F.concat("node", F.lit(b"\0")).alias("key")
+    return signed.select("doc_id", key).join(about.select(key, "first", "n_links"), "key") \
+        .select("doc_id", "first", "n_links").unionByName(wordless)
 
 
 def link_documents(docs: DataFrame, **settings) -> DataFrame:
