@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.jaccard_join import keep_one_of_each
-from loanbook.llm.language_id import UNDETERMINED, learn_languages, predicted_language
+from loanbook.llm.language_id import learn_languages, settled_language
 from loanbook.llm.mixing import mix_documents
 from loanbook.llm.queries import read, vocabulary
 from loanbook.llm.substring_dedup import cut_repeats
@@ -20,14 +20,13 @@ from loanbook.session import run_folder
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Drop documents that are null or have no letter, and predict ``lang`` where it is null.
+    """Drop documents that are null or have no letter, and settle the ``lang`` of the others, by which they are mixed.
 
-    The languages are learned from the documents that name theirs. Where none does, ``lang`` stays null.
+    It is predicted where it is null or the text clearly shows another. The languages are learned from the
+    documents that name theirs. Where none does, ``lang`` stays null.
     """
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
-    unnamed = F.when(F.col("lang").isNull(), F.col("text"))
-    found = predicted_language(docs, unnamed, learn_languages(docs))
-    return lettered.withColumn("lang", F.coalesce("lang", F.nullif(found, F.lit(UNDETERMINED))))
+    return lettered.withColumn("lang", settled_language(docs, learn_languages(docs)))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -43,8 +42,12 @@ def new_passages(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share."""
-    return mix_documents(docs)
+    """Repeat or leave out documents so that each source has its share of its language.
+
+    The documents that a source has in one language are mixed as a source of their own, in the order of languages.
+    """
+    pools = docs.withColumn("own_source", F.col("source")).withColumn("source", F.to_json(F.struct("lang", "source")))
+    return mix_documents(pools).withColumn("source", F.col("own_source")).drop("own_source")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

@@ -28,6 +28,8 @@ LANDMARKS = 60
 RIDGE = 0.1
 #: How steeply scores turn into shares.
 STEEPNESS = 6.0
+#: From this score on, a text's own language counts more than its label.
+SURE = 0.99
 
 SCHEMA = "doc_id long, lang_pred string, score double"
 _LETTER = regex.compile(r"\p{L}")
@@ -141,13 +143,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel, batch_rows: int =
     return docs.select("doc_id", "text").mapInArrow(predict, SCHEMA)
 
 
-def predicted_language(docs: DataFrame, text: Column, model: LanguageModel, batch_rows: int = 64) -> Column:
-    """The ``lang_pred`` of ``text`` as a column of ``docs``, so that each row keeps its own."""
+def settled_language(docs: DataFrame, model: LanguageModel, sure: float = SURE, batch_rows: int = 64) -> Column:
+    """The language of each row of ``docs`` (``text``, ``lang``), as a column of it.
+
+    It is the given ``lang``, or the predicted one where that is null or the text shows another with a
+    score of ``sure`` or more. Where nothing can be predicted, ``lang`` stays as it is.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")
-    def predict(texts: pa.Array) -> pa.Array:
-        return pa.array([name for at in range(0, len(texts), batch_rows)
-                         for name in shared.value.best(texts.slice(at, batch_rows).to_pylist())[0]], pa.string())
-
-    return predict(text)
+    def settle(texts: pa.Array, given: pa.Array) -> pa.Array:
+        settled = []
+        for at in range(0, len(texts), batch_rows):
+            names, scores = shared.value.best(texts.slice(at, batch_rows).to_pylist())
+            settled += [lang if name == UNDETERMINED or (lang is not None and score < sure) else name
+                        for name, score, lang in zip(names, scores, given.slice(at, batch_rows).to_pylist())]
+        return pa.array(settled, pa.string())
+
+    return settle("text", "lang")

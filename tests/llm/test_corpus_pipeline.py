@@ -64,6 +64,23 @@ def test_sources_are_mixed_by_weight(spark):
     assert counts["a"] == 200 and abs(counts["b"] - 166.7) <= 1 and abs(counts["c"] - 83.3) <= 1
 
 
+def test_the_settled_language_decides_the_mix(spark, sf_small):
+    """One source in two languages; the labels of some documents are removed or made wrong for the test."""
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").where("lang in ('en', 'de')").withColumn("source", F.lit("one"))
+    wrong = F.when(F.col("doc_id") % 20 == 0, F.lit("en")).when(F.col("doc_id") % 20 != 1, F.col("lang"))
+    labelled = docs.withColumn("lang", wrong)
+    settled = corpus_pipeline.known_languages(spark, labelled, "")
+    true = docs.select("doc_id", F.col("lang").alias("true_lang"))
+    assert settled.join(true, "doc_id").where("lang <=> true_lang").count() > 0.95 * docs.count()
+    assert settled.join(true, "doc_id").where("doc_id % 20 = 0 and true_lang = 'de' and lang = 'de'").count() > 0
+
+    def mixed(rows):
+        return sorted(r["doc_id"] for r in corpus_pipeline.weighted_sources(spark, rows, "").select("doc_id").collect())
+
+    assert mixed(settled) != mixed(labelled)
+    assert corpus_pipeline.weighted_sources(spark, settled, "").where("source != 'one'").count() == 0
+
+
 def test_the_whole_pipeline(spark, tmp_path):
     """One text has a copy, one a near copy, one no letter."""
     base = made_up(200, 5)
