@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.codes import (LOAN_STATUSES, LOAN_TYPES, PENALTY_TYPES,
                                       TRANSACTION_TYPES, code, code_is)
+from loanbook.functions.partitions import spread
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
 
@@ -114,8 +115,8 @@ def check_foreign_keys(book: LoanBook) -> DataFrame:
     """Child rows whose non-NULL reference has no parent:
     ``constraint, key, missing_parent``.
 
-    The anti-join runs on the distinct references of the child table (a hot
-    loan leaves each map task as one value); only the child rows of the
+    References and parent keys are grouped by value, so a value that comes often
+    takes no more memory than another. Only the child rows of the
     missing references are then fetched with a semi-join, which adaptive
     execution turns into a broadcast when the missing set is small.
     """
@@ -127,7 +128,9 @@ def check_foreign_keys(book: LoanBook) -> DataFrame:
             parents = book.table(parent).select(F.col(parent_key).alias("ref"))
         rows = book.table(child).filter(F.col(column).isNotNull()).select(
             F.col(S.IDENTITY[child]).alias("key"), F.col(column).alias("ref"))
-        missing = rows.select("ref").distinct().join(parents.distinct(), "ref", "left_anti")
+        values = rows.select("ref", F.lit(False).alias("known")).union(parents.select("ref", F.lit(True)))
+        missing = spread(values, rows.count() + parents.count(), "ref") \
+            .groupBy("ref").agg(F.max("known").alias("known")).where(~F.col("known")).select("ref")
         orphans = rows.join(missing, "ref", "left_semi")
         frames.append(orphans.select(F.lit(f"{child}.{column}").alias("constraint"), "key",
                                      F.col("ref").alias("missing_parent")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -58,3 +59,8 @@ def assert_same(spark_df, con, sql: str, ordered: bool = False, rel_tol: float =
                 assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-6), (g, e)
             else:
                 assert a == b, (g, e)
+
+
+def given_partitions(df) -> set[int]:
+    """The numbers of partitions that a plan names for its shuffles, which adaptive execution leaves alone."""
+    return {int(n) for n in re.findall(r"hashpartitioning\([^\n]*?, (\d+)\), REPARTITION_BY_NUM", df._jdf.queryExecution().toString())}

@@ -7,12 +7,13 @@ from decimal import Decimal
 
 import pytest
 
+from loanbook.functions import partitions
 from loanbook.operators import quality as Q
 from loanbook.operators.sql import reference_sql
 from loanbook.plans import checks as P
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
-from tests.sqlcheck import assert_same, duck
+from tests.sqlcheck import assert_same, duck, given_partitions
 
 CHECKS = ["check_columns", "check_unique_keys", "check_foreign_keys", "check_code_values",
           "reconcile_penalty_ledger", "reconcile_repayment_ledger"]
@@ -54,3 +55,12 @@ def test_planted_faults_are_found(spark):
     assert fks == {("loan_accounts.customer_id", 11, 99)}
     codes = {(r[0], r[1], r[2]): r[3] for r in Q.check_code_values(book).collect()}
     assert codes == {("loan_accounts", "loan_type", "car"): 1, ("loan_accounts", "status", None): 1}
+
+
+def test_more_references_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    loans = spark.range(150).selectExpr("id as loan_id", "0L as customer_id")
+    fees = spark.range(50).selectExpr("id as penalty_id", "id + 149 as loan_id")
+    found = Q.check_foreign_keys(LoanBook.from_frames(spark, loans=loans, penalties=fees))
+    assert 20 in given_partitions(found)
+    assert found.where("constraint = 'penalties.loan_id'").count() == 49
