@@ -33,6 +33,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanbook.functions.partitions import spread
 from loanbook.sources.book import LoanBook
 
 ALL_DUE = "all_due"
@@ -117,10 +118,11 @@ def first_days_short(landed: DataFrame, schedule: DataFrame, last_day: dt.date,
 
     ``landed`` has the payments that landed on each ``day`` as ``value``. Due are the instalments more than
     ``grace_days`` past their due date. Both change on a few days only, and the sums run over those days.
+    One shuffle brings the rows of a loan together for the sums of its days and for the running sum.
     """
-    owed = schedule.groupBy("loan_id", F.date_add("due_date", grace_days + 1).alias("day")) \
-        .agg((-F.sum("expected_amount")).alias("value"))
-    days = owed.unionByName(landed.select("loan_id", "day", "value")).where(F.col("day") <= F.lit(last_day)) \
+    owed = schedule.select("loan_id", F.date_add("due_date", grace_days + 1).alias("day"), (-F.col("expected_amount")).alias("value"))
+    changes = owed.unionByName(landed.select("loan_id", "day", "value")).where(F.col("day") <= F.lit(last_day))
+    days = spread(changes, schedule.count() + landed.count(), "loan_id") \
         .groupBy("loan_id", "day").agg(F.sum("value").alias("value"))
     so_far = Window.partitionBy("loan_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return days.withColumn("ahead", F.sum("value").over(so_far)).where("ahead < 0") \

@@ -8,9 +8,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from loanbook.operators.lateness import ALL_DUE, LINKED, days_late_by_loan
+from loanbook.functions import partitions
+from loanbook.operators.lateness import ALL_DUE, LINKED, days_late_by_loan, first_days_short
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
+from tests.sqlcheck import given_partitions
 
 
 def _book(spark, schedule, repayments, archive=()):
@@ -110,3 +112,12 @@ def test_result_does_not_depend_on_partitioning(spark):
             "loan_id", "pairs", F.col("days").cast("long")).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_more_instalments_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    schedule = spark.range(150).selectExpr("id % 50 as loan_id", "date'2025-01-01' as due_date", "cast(2 as decimal(18,2)) as expected_amount")
+    landed = spark.range(50).selectExpr("id as loan_id", "date'2025-01-05' as day", "cast(if(id < 20, 5, 6) as decimal(38,2)) as value")
+    found = first_days_short(landed, schedule, dt.date(2025, 6, 1))
+    assert given_partitions(found) == {20}
+    assert {tuple(r) for r in found.collect()} == {(n, dt.date(2025, 2, 1)) for n in range(20)}
