@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.codes import code
+from loanbook.functions.partitions import spread
 from loanbook.sources.book import LoanBook
 
 #: The day of rows without a date: after all others, and no distance away from any.
@@ -83,11 +84,14 @@ def _pair_groups(keys: list[str]):
     return run
 
 
+def _day() -> F.Column:
+    return F.coalesce(F.unix_date("date"), F.lit(NO_DAY)).cast("long")
+
+
 def _numbered(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     """``rows`` with their day and their number on it, by id; both are named after ``name``."""
-    day = F.coalesce(F.unix_date("date"), F.lit(NO_DAY)).cast("long")
     order = Window.partitionBy(*keys, f"{name}_day").orderBy(F.asc_nulls_last("id"))
-    return rows.withColumn(f"{name}_day", day).withColumn(name, F.row_number().over(order).cast("long") - 1)
+    return rows.withColumn(f"{name}_day", _day()).withColumn(name, F.row_number().over(order).cast("long") - 1)
 
 
 def match_nearest(records: DataFrame, entries: DataFrame, keys: list[str]) -> DataFrame:
@@ -98,9 +102,10 @@ def match_nearest(records: DataFrame, entries: DataFrame, keys: list[str]) -> Da
     the lower entry id, nulls last; repeated rows pair one by one.
     """
     own, other = _numbered(records, keys, "record"), _numbered(entries, keys, "entry")
-    counts = own.groupBy(*keys, F.col("record_day").alias("day")).agg(F.count(F.lit(1)).alias("records")).unionByName(
-        other.groupBy(*keys, F.col("entry_day").alias("day")).agg(F.count(F.lit(1)).alias("entries")), allowMissingColumns=True)
-    days = counts.groupBy(*keys, "day").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("records", "entries"))) \
+    both = records.select(*keys, _day().alias("day"), F.lit(1).alias("records"), F.lit(0).alias("entries")).unionByName(
+        entries.select(*keys, _day().alias("day"), F.lit(0).alias("records"), F.lit(1).alias("entries")))
+    days = spread(both, records.count() + entries.count(), *keys) \
+        .groupBy(*keys, "day").agg(F.sum("records").alias("records"), F.sum("entries").alias("entries")) \
         .groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("day", "records", "entries"))).alias("days"),
                             F.sum("records").alias("records"), F.sum("entries").alias("entries")) \
         .where("records > 0 and entries > 0").select(*keys, "days")

@@ -6,8 +6,10 @@ import datetime as dt
 import random
 from collections import Counter
 
+from loanbook.functions import partitions
 from loanbook.operators.matching import match_ledger_entries, match_nearest
 from loanbook.sources.book import LoanBook
+from tests.sqlcheck import given_partitions
 
 LAST = dt.date.max
 
@@ -65,3 +67,11 @@ def test_every_row_of_the_book_appears_once(spark, odd_dir):
     for own, other in by_key.values():
         wanted += best_pairs(own, other)
     assert Counter(((r[0], r[1], r[2]), r[3], r[4], r[5]) for r in found) == wanted
+
+
+def test_more_rows_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    rows = spark.range(100).selectExpr("id % 40 as loan", "id", "date_add(date'2025-01-01', cast(id as int)) as date")
+    found = match_nearest(rows, rows, ["loan"])
+    assert given_partitions(found) == {20}
+    assert found.where("record_id = entry_id and days_apart = 0").count() == found.count() == 100
