@@ -6,12 +6,14 @@ import tempfile
 
 import pytest
 
+from loanbook.functions import partitions
+from loanbook.operators.servicing import statement_history
 from loanbook.operators.sql import reference_sql
 from loanbook.plans import servicing as P
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
 from loanbook.sources.storage import TableStore
-from tests.sqlcheck import assert_same, duck
+from tests.sqlcheck import assert_same, duck, given_partitions
 
 JOBS = {
     "post_repayment_batch": P.post_repayment_batch_job,
@@ -58,3 +60,11 @@ def test_history_ids_continue_across_runs(spark, odd_dir):
     P.apply_status_updates_run(book, store, "b")
     ids = sorted(r[0] for r in store.read(P.HISTORY, S.STATUS_HISTORY).select("history_id").collect())
     assert ids == list(range(1, len(ids) + 1)) and len(ids) > first > 0
+
+
+def test_more_loans_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    loans = spark.range(100).selectExpr("id as loan_id", "cast(9 as decimal(18,2)) as loan_amount")
+    found = statement_history(LoanBook.from_frames(spark, loans=loans), "2025-01-01", "2025-03-01")
+    assert given_partitions(found) == {60}
+    assert found.where("closing_balance = 9").count() == found.count() == 300
