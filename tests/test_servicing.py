@@ -9,6 +9,7 @@ import pytest
 from loanbook.functions import partitions
 from loanbook.operators.servicing import statement_history
 from loanbook.operators.sql import reference_sql
+from loanbook.operators.statements import issued_and_restated
 from loanbook.plans import servicing as P
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
@@ -68,3 +69,11 @@ def test_more_loans_make_more_tasks(spark, monkeypatch):
     found = statement_history(LoanBook.from_frames(spark, loans=loans), "2025-01-01", "2025-03-01")
     assert given_partitions(found) == {60}
     assert found.where("closing_balance = 9").count() == found.count() == 300
+
+
+def test_more_loans_make_more_tasks_for_restated_statements(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    loans = spark.range(100).selectExpr("id as loan_id", "cast(9 as decimal(18,2)) as loan_amount")
+    found = issued_and_restated(LoanBook.from_frames(spark, loans=loans), "2025-01-01", "2025-03-01")
+    assert given_partitions(found) == {60}
+    assert found.where("not differs").count() == found.count() == 300
