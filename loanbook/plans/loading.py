@@ -46,9 +46,9 @@ def judge_rows(rows: DataFrame, table: str, accepted: dict[str, DataFrame], stor
     rows = rows.select(*columns, F.when(empty, "not_null").when(long, "max_length")
                        .when(orphan, "foreign_key").otherwise(ACCEPTED).alias("outcome"))
     if stored is not None:
-        rows = _keep_holders(rows, stored, F.col(key))
+        rows = _keep_holders(rows, stored, F.col(key), F.col(key) == F.col("held_value"))
         if table == "borrowers":
-            rows = _keep_holders(rows, stored, code("id_card"))
+            rows = _keep_holders(rows, stored, code("id_card"), code("id_card").eqNullSafe(F.col("held_value")))
     first = Window.partitionBy(key, "outcome").orderBy(*[c for c in ("recorded_at",) if c in columns], *columns)
     repeated = (F.col("outcome") == ACCEPTED) & (F.col("place") > 1)
     rows = rows.withColumn("place", F.row_number().over(first)) \
@@ -62,11 +62,14 @@ def judge_rows(rows: DataFrame, table: str, accepted: dict[str, DataFrame], stor
     return rows.select(*columns, "outcome")
 
 
-def _keep_holders(rows: DataFrame, stored: DataFrame, value: F.Column) -> DataFrame:
-    """Reject accepted ``rows`` whose ``value`` a stored row has; null equals null."""
+def _keep_holders(rows: DataFrame, stored: DataFrame, value: F.Column, same: F.Column) -> DataFrame:
+    """Reject accepted ``rows`` with a ``value`` that is the ``same`` as the ``held_value`` of a stored row.
+
+    Plain equality suits keys, as rows without one are never accepted; it leaves the rows dealt by key for the next step.
+    """
     held = stored.select(value.alias("held_value"), F.lit(True).alias("held")).distinct()
     taken = (F.col("outcome") == ACCEPTED) & F.col("held").isNotNull()
-    return rows.join(held, value.eqNullSafe(F.col("held_value")), "left") \
+    return rows.join(held, same, "left") \
         .withColumn("outcome", F.when(taken, "unique").otherwise(F.col("outcome"))).drop("held_value", "held")
 
 
