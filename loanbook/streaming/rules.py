@@ -8,8 +8,9 @@ by ``foreachBatch``:
   snapshot left by the *previous* batches, append the flagged batch, the
   status-history rows and this batch's snapshot changes (the loans whose
   status it changed; the snapshot is the base table plus these changes).
-  Only the instalments of the batch's late loans are aggregated, and the
-  changes of earlier batches are merged from time to time;
+  The first due date of each loan is stored at the start, so that batches
+  need not look for it among the instalments, and the changes of earlier
+  batches are merged from time to time;
 * fees: raise alerts for fees above a tenth of principal and append the
   batch and the alerts.
 
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import rules
+from loanbook.operators.lateness import ALL_DUE
 from loanbook.plans.servicing import ALERTS, FEES, HISTORY, REPAYMENTS, append_numbered
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
@@ -34,6 +36,7 @@ from loanbook.sources.storage import TableStore
 
 LOAN_CHANGES = "loan_status_changes"
 MERGED_CHANGES = "merged_loan_status_changes"
+FIRST_DUE = "first_due_dates"
 #: After so many micro-batches their loan changes are merged, one row for each loan.
 MERGE_AFTER = 16
 
@@ -77,14 +80,15 @@ def loans_as_of_batch(store: TableStore, loans: DataFrame, batch_id: int | None
 
 
 def repayment_batch_handler(book: LoanBook, store: TableStore, as_of, match: str):
+    due = book.schedule
+    if match == ALL_DUE:
+        due = store.append(FIRST_DUE, due.groupBy("loan_id").agg(F.min("due_date").alias("due_date")), "start")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         flagged = rules.flag_partial_repayments(batch, book.schedule)
-        late = batch.filter(F.col("is_late")).select("loan_id").distinct()
-        due = book.schedule.join(late, "loan_id", "left_semi")
         candidates = rules.overdue_candidates(batch, due, match=match)
-        current = loans_as_of_batch(store, book.loans, batch_id) \
-            .join(candidates, "loan_id", "left_semi")
+        current = loans_as_of_batch(store, book.loans, batch_id)
         marked = rules.mark_overdue(current, candidates).filter(F.col("_changed")).persist()
         history = rules.overdue_history(marked, as_of)
         store.append(REPAYMENTS, flagged, _tag(batch_id))

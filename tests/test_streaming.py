@@ -103,3 +103,19 @@ def test_rules_over_merged_loan_changes(spark, tmp_path, monkeypatch):
     assert store.current_version(rules.MERGED_CHANGES) == "0000000006"
     now = {r["loan_id"]: r["status"] for r in rules.loans_as_of_batch(store, book.loans).collect()}
     assert now == {n: "overdue" for n in range(7)} | {7: "active"}
+
+
+def test_each_loan_keeps_its_first_due_date_for_all_batches(spark, tmp_path):
+    """Loan 1 pays 31 days after its first instalment, which the payment does not name; loan 2 pays a day earlier."""
+    loans = spark.createDataFrame([(1, "active"), (2, "active")], "loan_id long, status string")
+    later = DAY + dt.timedelta(days=60)
+    schedule = spark.createDataFrame([(10 * n + k, n, k, day, Decimal(5)) for n in (1, 2) for k, day in enumerate((DAY, later))], S.LOAN_SCHEDULE)
+    book, root = LoanBook.from_frames(spark, loans=loans, schedule=schedule), str(tmp_path / "job")
+    paid = [(n, n, DAY + dt.timedelta(days=32 - n), Decimal(4), True, None, 10 * n + 1, dt.datetime(2025, 6, 1)) for n in (1, 2)]
+    land(spark, tmp_path / "paid", S.REPAYMENTS, paid)
+    land(spark, tmp_path / "fees", S.PENALTIES, [fee(1, "0")])
+    rules.run_rule_streams(book, str(tmp_path / "paid"), str(tmp_path / "fees"), root, dt.datetime(2025, 9, 15))
+    store = TableStore(spark, f"{root}/store")
+    assert {(r["loan_id"], r["due_date"]) for r in store.read(rules.FIRST_DUE).collect()} == {(1, DAY), (2, DAY)}
+    assert [r["loan_id"] for r in rules.rule_results(spark, root).where("kind = 'status_change'").collect()] == [1]
+    assert {r["is_partial"] for r in store.read(rules.REPAYMENTS).collect()} == {True}
