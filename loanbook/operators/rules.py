@@ -31,6 +31,16 @@ ALERT_TEXT = "Penalty exceeds 10% of loan principal. Penalty: "
 ALERT_JOIN = " / Loan principal: "
 
 
+def with_instalments(batch: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The batch beside the instalment that each ``schedule_id`` names.
+
+    Adds its ``_due_loan``, ``_due`` date and ``_expected`` amount, NULL where there is none.
+    """
+    named = schedule.select("schedule_id", F.col("loan_id").alias("_due_loan"), F.col("due_date").alias("_due"),
+                            F.col("expected_amount").alias("_expected"))
+    return batch.join(named, "schedule_id", "left").select(*batch.columns, "_due_loan", "_due", "_expected")
+
+
 def flag_partial_repayments(batch: DataFrame, schedule: DataFrame) -> DataFrame:
     """The batch with ``is_partial`` set where the payment is below its instalment.
 
@@ -38,11 +48,23 @@ def flag_partial_repayments(batch: DataFrame, schedule: DataFrame) -> DataFrame:
     no instalment keep their delivered flag. The instalment's loan is not
     compared with the payment's.
     """
-    expected = schedule.select("schedule_id", F.col("expected_amount").alias("_expected"))
-    joined = batch.join(expected, "schedule_id", "left")
+    return flag_short_payments(with_instalments(batch, schedule))
+
+
+def flag_short_payments(named: DataFrame) -> DataFrame:
+    """:func:`flag_partial_repayments` for a batch that has its instalments beside it."""
     short = F.col("_expected").isNotNull() & (F.col("repayment_amount") < F.col("_expected"))
-    return joined.withColumn("is_partial", F.when(short, F.lit(True)).otherwise(F.col("is_partial"))) \
-        .select(*batch.columns)
+    return named.withColumn("is_partial", F.when(short, F.lit(True)).otherwise(F.col("is_partial"))) \
+        .drop("_due_loan", "_due", "_expected")
+
+
+def late_for_instalment(named: DataFrame, days: int = 30) -> DataFrame:
+    """``loan_id`` of loans with a late payment more than ``days`` after the instalment of the loan that it names.
+
+    ``named`` is a batch that has its instalments beside it (:func:`with_instalments`).
+    """
+    late = F.col("is_late") & (F.col("loan_id") == F.col("_due_loan")) & (F.datediff("repayment_date", "_due") > days)
+    return named.filter(late).select("loan_id").distinct()
 
 
 def overdue_candidates(batch: DataFrame, schedule: DataFrame, days: int = 30,
@@ -52,10 +74,7 @@ def overdue_candidates(batch: DataFrame, schedule: DataFrame, days: int = 30,
     (``linked``)."""
     late = batch.filter(F.col("is_late"))
     if match == LINKED:
-        named = schedule.select("schedule_id", "loan_id", "due_date")
-        hits = late.join(named, ["schedule_id", "loan_id"]) \
-            .filter(F.datediff("repayment_date", "due_date") > days)
-        return hits.groupBy("loan_id").count().select("loan_id")
+        return late_for_instalment(with_instalments(late, schedule), days)
     if match != ALL_DUE:
         raise ValueError(f"unknown match mode {match!r}")
     latest = late.groupBy("loan_id").agg(F.max("repayment_date").alias("latest"))

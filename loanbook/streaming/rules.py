@@ -8,6 +8,7 @@ by ``foreachBatch``:
   snapshot left by the *previous* batches, append the flagged batch, the
   status-history rows and this batch's snapshot changes (the loans whose
   status it changed; the snapshot is the base table plus these changes).
+  Each batch is joined with the instalments once, for both rules.
   The first due date of each loan is stored at the start, so that batches
   need not look for it among the instalments, and the changes of earlier
   batches are merged from time to time;
@@ -27,8 +28,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.functions.partitions import spread, task_count
 from loanbook.operators import rules
-from loanbook.operators.lateness import ALL_DUE
+from loanbook.operators.lateness import ALL_DUE, LINKED
 from loanbook.plans.servicing import ALERTS, FEES, HISTORY, REPAYMENTS, append_numbered
 from loanbook.sources import schemas as S
 from loanbook.sources.book import LoanBook
@@ -83,21 +85,23 @@ def repayment_batch_handler(book: LoanBook, store: TableStore, as_of, match: str
     due = book.schedule
     if match == ALL_DUE:
         due = store.append(FIRST_DUE, due.groupBy("loan_id").agg(F.min("due_date").alias("due_date")), "start")
+    instalments, loan_tasks = book.schedule.count(), task_count(store.spark, book.loans.count())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        flagged = rules.flag_partial_repayments(batch, book.schedule)
-        candidates = rules.overdue_candidates(batch, due, match=match)
+        size = instalments + batch.count()
+        named = rules.with_instalments(*[spread(rows, size, "schedule_id") for rows in (batch, book.schedule)]).persist()
+        store.append(REPAYMENTS, rules.flag_short_payments(named), _tag(batch_id))
+        candidates = rules.late_for_instalment(named) if match == LINKED else rules.overdue_candidates(named, due, match=match)
         current = loans_as_of_batch(store, book.loans, batch_id)
-        marked = rules.mark_overdue(current, candidates).filter(F.col("_changed")).persist()
-        history = rules.overdue_history(marked, as_of)
-        store.append(REPAYMENTS, flagged, _tag(batch_id))
-        append_numbered(store, HISTORY, history, "history_id", ["loan_id"], _tag(batch_id))
+        marked = rules.mark_overdue(current, candidates).filter(F.col("_changed")) \
+            .repartition(loan_tasks, "loan_id").persist()
+        append_numbered(store, HISTORY, rules.overdue_history(marked, as_of), "history_id", ["loan_id"], _tag(batch_id),
+                        partitions=loan_tasks)
         store.append(LOAN_CHANGES, marked.select(*S.LOAN_ACCOUNTS.fieldNames()), _tag(batch_id))
         if batch_id > 0 and batch_id % MERGE_AFTER == 0:
             store.write_snapshot(MERGED_CHANGES, changed_loans(store, batch_id), _tag(batch_id))
         marked.unpersist()
-        batch.unpersist()
+        named.unpersist()
     return handle
 
 
@@ -105,8 +109,8 @@ def penalty_batch_handler(book: LoanBook, store: TableStore, as_of):
     def handle(batch: DataFrame, batch_id: int) -> None:
         alerts = rules.high_penalty_alerts(batch, book.loans, as_of)
         store.append(FEES, batch, _tag(batch_id))
-        append_numbered(store, ALERTS, alerts, "alert_id", ["penalty_id", "loan_id",
-                                                            "alert_message"], _tag(batch_id))
+        append_numbered(store, ALERTS, alerts, "alert_id", ["penalty_id", "loan_id", "alert_message"], _tag(batch_id),
+                        partitions=task_count(store.spark, batch.count()))
     return handle
 
 

@@ -119,3 +119,26 @@ def test_each_loan_keeps_its_first_due_date_for_all_batches(spark, tmp_path):
     assert {(r["loan_id"], r["due_date"]) for r in store.read(rules.FIRST_DUE).collect()} == {(1, DAY), (2, DAY)}
     assert [r["loan_id"] for r in rules.rule_results(spark, root).where("kind = 'status_change'").collect()] == [1]
     assert {r["is_partial"] for r in store.read(rules.REPAYMENTS).collect()} == {True}
+
+
+def test_a_batch_takes_tasks_by_its_rows(spark, tmp_path):
+    """Late payments of loans 0 to 59 name their own instalment, the next ten another loan's, and the last ten none."""
+    loans = spark.createDataFrame([(n, "active") for n in range(80)], "loan_id long, status string")
+    schedule = spark.createDataFrame([(n, n, 1, DAY, Decimal(5)) for n in range(80)], S.LOAN_SCHEDULE)
+    book, root = LoanBook.from_frames(spark, loans=loans, schedule=schedule), str(tmp_path / "job")
+    named = {n: n if n < 60 else n - 60 if n < 70 else None for n in range(80)}
+    land(spark, tmp_path / "paid", S.REPAYMENTS, [
+        (n, n, dt.date(2025, 6, 1), Decimal(4), True, None, k, dt.datetime(2025, 6, 1)) for n, k in named.items()])
+    land(spark, tmp_path / "fees", S.PENALTIES, [fee(1, "0")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        rules.run_rule_streams(book, str(tmp_path / "paid"), str(tmp_path / "fees"), root, dt.datetime(2025, 9, 15), match="linked")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    changes = rules.rule_results(spark, root).where("kind = 'status_change'").collect()
+    assert sorted(r["loan_id"] for r in changes) == list(range(60))
+    paid = TableStore(spark, f"{root}/store").read(rules.REPAYMENTS).collect()
+    assert {r["loan_id"]: r["is_partial"] for r in paid} == {n: None if k is None else True for n, k in named.items()}
+    files = list((tmp_path / "job/store" / HISTORY).glob("*/*.parquet"))
+    assert len(files) <= spark.sparkContext.defaultParallelism
